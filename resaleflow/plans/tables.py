@@ -20,20 +20,29 @@ def sources(spark: SparkSession, table_dir: str) -> list[X.Source]:
     return X.read_manifest(spark, table_dir)
 
 
+def conform(df: DataFrame, tags: tuple[str, ...] = ()) -> DataFrame:
+    """The standard columns in their order, null text where no extract has
+    one; other columns an extract brings follow them, then ``tags``."""
+    standard = [F.col(c) if c in df.columns else F.lit(None).cast("string").alias(c) for c in P.COMBINED_COLUMNS]
+    extra = [c for c in df.columns if c not in P.COMBINED_COLUMNS and c not in X.TAGS]
+    return df.select(*standard, *extra, *tags)
+
+
 def combined(spark: SparkSession, table_dir: str, strict: bool = False) -> DataFrame:
     """The combined table: cutoffs, stacking by name and the period filter."""
-    return X.combine_sources(spark, sources(spark, table_dir), P.PERIOD, strict).select(*P.COMBINED_COLUMNS)
+    return conform(X.combine_sources(spark, sources(spark, table_dir), P.PERIOD, strict))
 
 
 def all_sources(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every extract row with its extract name, before any filter."""
-    return X.union_all_sources(spark, sources(spark, table_dir)).select(*P.COMBINED_COLUMNS, X.SOURCE_TABLE)
+    return conform(X.union_all_sources(spark, sources(spark, table_dir)), (X.SOURCE_TABLE,))
 
 
 def traced(df: DataFrame) -> DataFrame:
     """Attach the row's combined values as one struct next to its tags."""
-    return df.select(*P.COMBINED_COLUMNS, F.struct(*P.COMBINED_COLUMNS).alias(ORIGINAL),
-                     X.SOURCE_TABLE, X.SOURCE_POSITION, X.SOURCE_ROW)
+    df = conform(df, X.TAGS)
+    data = [c for c in df.columns if c not in X.TAGS]
+    return df.select(*data, F.struct(*data).alias(ORIGINAL), *X.TAGS)
 
 
 def traced_combined(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Stage tables are headed CSV datasets, as the batch job's consumers expect,
 or parquet. CSV options are chosen so that a round trip loses nothing:
-quotes are doubled, fields may span lines, edge white space is neither
-trimmed on write nor on read, and null and empty text stay distinct.
+quotes are doubled, fields may span lines and edge white space is neither
+trimmed on write nor on read. Spark's CSV reader reads empty text back as
+null; stage tables never hold empty text, since it is a missing-value token.
 
 Outputs are versioned so that a stage restarted after a stop never reads a
 half-written table: each write goes to a fresh version folder, and a reader

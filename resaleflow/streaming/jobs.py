@@ -63,7 +63,7 @@ def combined_stream(spark: SparkSession, sources: list[X.Source], max_files: int
             (parse_month(null_tokens(c)) if c == s.date_col else null_tokens(c)).alias(c) for c in raw.columns
         ])
         frames.append(X.apply_cutoff(parsed, s))
-    stacked = X.stack(frames).select(*P.COMBINED_COLUMNS)
+    stacked = tables.conform(X.stack(frames))
     return stacked.where(in_period("month", *P.PERIOD))
 
 

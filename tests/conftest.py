@@ -78,3 +78,31 @@ def assert_same_bag(spark_df, duck_rows, columns=None):
             f"rows differ: spark {sum(left.values())} vs sql {sum(right.values())}\n"
             f"only in spark: {only_l}\nonly in sql: {only_r}"
         )
+
+
+EXTRACT_COLUMNS = ["month", "town", "flat_type", "block", "street_name", "storey_range", "floor_area_sqm",
+                   "flat_model", "lease_commence_date", "resale_price"]
+
+
+@pytest.fixture
+def table_dir(spark, tmp_path):
+    """Write small extract tables and a manifest into a fresh folder.
+
+    ``make({name: rows, ...}, cutoffs={name: 'YYYY-MM'}, columns={name: [...]})``
+    returns the folder; rows are tuples of text in the column order.
+    """
+
+    def make(extracts: dict, cutoffs: dict | None = None, columns: dict | None = None) -> str:
+        folder = str(tmp_path / "tables")
+        manifest = []
+        for pos, (name, rows) in enumerate(extracts.items(), start=1):
+            cols = (columns or {}).get(name, EXTRACT_COLUMNS)
+            schema = ", ".join(f"{c} string" for c in cols)
+            spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+            manifest.append((name, pos, "month", (cutoffs or {}).get(name), "registration"))
+        spark.createDataFrame(
+            manifest, "source_table string, position int, date_col string, filter_from string, date_basis string"
+        ).coalesce(1).write.parquet(f"{folder}/resale_manifest.parquet")
+        return folder
+
+    return make
