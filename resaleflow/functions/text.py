@@ -21,9 +21,13 @@ MISSING_TOKENS = (
     "nan", "null",
 )
 
-# Leading or trailing white space as Python's str.strip() sees it: Unicode
-# White_Space plus the information separators U+001C to U+001F.
-EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# White space as Python's str.strip() sees it: the Unicode White_Space
+# characters plus the information separators U+001C to U+001F.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional sign, digits with an optional fraction or
 # a fraction alone, optional exponent. Thousands separators, currency signs,
@@ -42,8 +46,9 @@ def null_tokens(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Colu
 
 
 def strip_edge_space(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space; inner space is kept."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; inner space is kept.
+    A character-set trim, so no regular expression runs per value."""
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def normalize_text(c: str | Column) -> Column:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from resaleflow.functions.text import normalize_text, to_number, to_year
-from resaleflow.operators.rules import Split, split_on
+from resaleflow.operators.rules import FAIL_REASON, Split
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -46,15 +48,23 @@ def clean_records(
     max_area: float = 400.0,
     reason: str = "additional_cleaning_failed",
     text_columns: list[str] | None = None,
+    materialize: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Split:
     """Normalise text, coerce price and area, and reject implausible rows.
 
-    Rejected rows keep their normalised, coerced values.
+    Rejected rows keep their normalised, coerced values. ``materialize`` may
+    store the normalised, flagged rows once for both sides.
     """
     normalised = normalize_columns(df, text_columns)
     as_text = set(string_columns(normalised))
     typed = coerce_numbers(normalised, [c for c in (price, area) if c in as_text])
-    return split_on(typed, implausible(price, area, min_area, max_area), reason)
+    flagged = typed.withColumn("_bad", F.coalesce(implausible(price, area, min_area, max_area), F.lit(False)))
+    if materialize is not None:
+        flagged = materialize(flagged)
+    return Split(
+        flagged.where(~F.col("_bad")).drop("_bad"),
+        flagged.where(F.col("_bad")).drop("_bad").withColumn(FAIL_REASON, F.lit(reason)),
+    )
 
 
 def select_by_type(df: DataFrame, types: tuple[type, ...] = (T.NumericType,)) -> DataFrame:

@@ -1,12 +1,13 @@
 """Keep the best row per key and reject the others.
 
-The winner of each key is found with an aggregation rather than a window.
-An aggregation combines map-side, so a key holding a large share of the
-rows never lands whole in one task, and a window would have to sort every
-row of that key in a single partition. The losers are the input minus the
-winners as bags (``exceptAll``), which is an aggregation over whole rows and
-so is equally insensitive to hot keys. Identical winning copies are handled
-by the bag difference: exactly one copy is kept.
+Identical rows are counted first, in one aggregation over whole rows that
+combines map-side, so a group of copies, however large, moves as one row
+per task. The winner of each key is then found with a second aggregation
+over those counted rows, again combining map-side, so a key holding a large
+share of the rows never lands whole in one task; a window would sort every
+row of such a key in a single partition. The losers are the counted rows
+minus one copy of each winner, expanded back to one row per copy. Both
+sides come from the same counted rows, so the input is evaluated once.
 """
 
 from __future__ import annotations
@@ -20,6 +21,11 @@ from pyspark.sql import types as T
 
 from resaleflow.operators.rules import FAIL_REASON, Split
 
+COPIES = "_copies"
+# Copies are expanded in chunks of at most this many, so no single array
+# grows with the size of a group of identical rows.
+EXPANSION_CHUNK = 4096
+
 
 @dataclass(frozen=True)
 class By:
@@ -36,7 +42,7 @@ def rank_fields(df: DataFrame, order: list[By]) -> list[Column]:
         c = F.col(term.column)
         fields.append(c.isNull().alias(f"_n{i}"))
         if term.descending:
-            dtype = df.schema[term.column].dataType
+            dtype = df.select(c).schema.fields[0].dataType
             if not isinstance(dtype, T.NumericType):
                 raise ValueError(f"descending order needs a numeric column: {term.column}")
             c = -(c.cast("double"))
@@ -44,32 +50,52 @@ def rank_fields(df: DataFrame, order: list[By]) -> list[Column]:
     return fields
 
 
+def count_copies(df: DataFrame) -> DataFrame:
+    """Distinct rows with the number of times each occurs (nulls equal)."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(COPIES))
+
+
 def best_per_key(df: DataFrame, keys: list[str], order: list[By]) -> DataFrame:
     """One row per key: the first in ``order``, with the remaining columns in
     schema order breaking any tie."""
-    rest = [c for c in df.columns if c not in keys and c not in {t.column for t in order}]
+    data = [c for c in df.columns if c != COPIES]
     order_cols = {t.column for t in order}
+    rest = [c for c in data if c not in keys and c not in order_cols]
     if len(order) == 1 and order[0].descending and not rest:
         # Every non-key column is the ranking column: the winner is the key
-        # with the top value, a fixed-width hash aggregate.
+        # with its top value, a fixed-width hash aggregate.
         top = order[0].column
-        return df.groupBy(*keys).agg(F.max(top).alias(top)).select(*df.columns)
-    ties = [By(c) for c in df.columns if c not in order_cols]
-    rank = F.struct(*rank_fields(df, order + ties), F.struct(*df.columns).alias("_row"))
+        return df.groupBy(*keys).agg(F.max(top).alias(top)).select(*data)
+    ties = [By(c) for c in data if c not in order_cols]
+    rank = F.struct(*rank_fields(df, order + ties), F.struct(*data).alias("_row"))
     return df.groupBy(*keys).agg(F.min(rank).alias("_best")).select("_best._row.*")
 
 
+def expand_copies(df: DataFrame, copies: str = COPIES, chunk: int = EXPANSION_CHUNK) -> DataFrame:
+    """One row per copy of each counted row, generated in bounded chunks."""
+    n = F.col(copies)
+    k = F.col("_chunk")
+    chunked = df.where(n > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
+    size = F.least(F.lit(chunk).cast("long"), n - k * chunk)
+    return (chunked.withColumn("_one", F.explode(F.sequence(F.lit(1), size.cast("int"))))
+            .drop("_chunk", "_one", copies))
+
+
 def keep_best(df: DataFrame, keys: list[str], order: list[By], reason: str,
               materialize: Callable[[DataFrame], DataFrame] | None = None) -> Split:
     """Per key keep the first row in ``order``; every other row fails with
     ``reason``, even when it ties. Kept plus failed equals the input as bags.
 
-    ``materialize`` may store the kept rows (for instance as a written
-    table) before the failed rows are derived from them, so the winners are
-    computed once for both outputs.
+    ``materialize`` may store the counted rows (for instance as a written
+    table); both outputs are derived from them.
     """
-    kept = best_per_key(df, keys, order)
+    counted = count_copies(df)
     if materialize is not None:
-        kept = materialize(kept)
-    failed = df.exceptAll(kept).withColumn(FAIL_REASON, F.lit(reason))
+        counted = materialize(counted)
+    kept = best_per_key(counted, keys, order)
+    # Counted rows minus one copy of each winner, as a signed sum per row.
+    signed = counted.unionByName(kept.withColumn(COPIES, F.lit(-1).cast("long")))
+    losers = signed.groupBy(*df.columns).agg(F.sum(COPIES).alias(COPIES))
+    failed = expand_copies(losers).withColumn(FAIL_REASON, F.lit(reason))
     return Split(kept, failed)

@@ -69,7 +69,7 @@ class IdentifierStages:
     def identifier_split(self) -> Split:
         # Highest price first, then every other column ascending, nulls last.
         return keep_best(self.identified, [IDENTIFIER], [By(P.PRICE, descending=True)], P.IDENTIFIER_DUPLICATE,
-                         materialize=lambda df: self.keep("transformed", df))
+                         materialize=lambda df: self.keep("identified_counted", df))
 
     @property
     def transformed(self) -> DataFrame:
@@ -106,11 +106,12 @@ class DefaultRun(IdentifierStages):
     def cleaning(self) -> Split:
         text = [c for c in string_columns(self.validation.passed) if c not in self.carry]
         return clean_records(self.validation.passed, P.PRICE, P.AREA, *P.AREA_BOUNDS,
-                             reason=P.CLEANING_FAILED, text_columns=text)
+                             reason=P.CLEANING_FAILED, text_columns=text,
+                             materialize=lambda df: self.keep("normalised", df))
 
     @cached_property
     def leased(self) -> DataFrame:
-        return self.keep("leased", lease_terms(self.cleaning.passed))
+        return lease_terms(self.cleaning.passed)
 
     def business_keys(self, df: DataFrame) -> list[str]:
         return [c for c in _data(df, self.carry) if c != P.PRICE]
@@ -119,7 +120,7 @@ class DefaultRun(IdentifierStages):
     def duplicates(self) -> Split:
         df = self.leased
         return keep_best(df, self.business_keys(df), [By(P.PRICE, descending=True)] + self.tie_order,
-                         P.DUPLICATE_KEY, materialize=lambda kept: self.keep("deduplicated", kept))
+                         P.DUPLICATE_KEY, materialize=lambda counted: self.keep("leased_counted", counted))
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -168,8 +169,7 @@ class StagedRun(IdentifierStages):
     @cached_property
     def leased(self) -> DataFrame:
         # Dedupe ranks on the price coerced to a number, kept from then on.
-        df = lease_terms(self.validation.passed).withColumn(P.PRICE, to_number(P.PRICE))
-        return self.keep("leased", df)
+        return lease_terms(self.validation.passed).withColumn(P.PRICE, to_number(P.PRICE))
 
     @cached_property
     def duplicates(self) -> Split:
@@ -177,7 +177,7 @@ class StagedRun(IdentifierStages):
         df = self.leased
         keys = [c for c in _data(df, self.carry) if c != P.PRICE]
         return keep_best(df, keys, [By(P.PRICE, descending=True)] + self.tie_order, P.DUPLICATE_KEY,
-                         materialize=lambda kept: self.keep("deduplicated", kept))
+                         materialize=lambda counted: self.keep("leased_counted", counted))
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -196,7 +196,8 @@ class StagedRun(IdentifierStages):
     def cleaning(self) -> Split:
         df = self.anomalies.passed
         text = [c for c in string_columns(df) if c not in self.carry]
-        return clean_records(df, P.PRICE, P.AREA, *P.AREA_BOUNDS, reason=P.CLEANING_FAILED, text_columns=text)
+        return clean_records(df, P.PRICE, P.AREA, *P.AREA_BOUNDS, reason=P.CLEANING_FAILED, text_columns=text,
+                             materialize=lambda df: self.keep("normalised", df))
 
     @property
     def cleaned(self) -> DataFrame:

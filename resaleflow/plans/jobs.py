@@ -73,7 +73,7 @@ class WorkTables:
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        spread(df).write.mode("overwrite").parquet(path)
         self.made = True
         return self.spark.read.parquet(path)
 
@@ -83,6 +83,18 @@ class WorkTables:
             fs.delete(jpath, True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """At least one partition per core before a work table is written, so
+    every later stage reading it runs on all cores. A frame computed in
+    fewer partitions (one unsplittable file per source, say) is hashed on a
+    row number, which needs no sort and is stable when a task is retried."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return (df.withColumn("_spread", F.monotonically_increasing_id())
+            .repartition(cores, "_spread").drop("_spread"))
+
+
 def stage_summary(combined: DataFrame, failures: dict[str, DataFrame]) -> DataFrame:
     """Rows in, rejected and out per stage of the default order. The lease
     stage rejects nothing. One count per table, then running sums over the
@@ -139,7 +151,9 @@ def run_full(spark: SparkSession, table_dir: str, out_root: str, fmt: str = "csv
         io.write_table(profile_report(combined), out.path("profile"), "parquet")
 
         run = DefaultRun(combined, keep=work.keep)
-        failures = run.stage_failures()
+        # Each reject table is computed once; its output, the distinct union
+        # and the stage counts all read the stored copy.
+        failures = {name: work.keep(name, df) for name, df in run.stage_failures().items()}
         io.write_table(run.cleaned.orderBy(*price_order()), out.path("cleaned"), fmt)
         transformed = run.transformed
         io.write_table(transformed.orderBy(*output_order()), out.path("transformed"), fmt)
@@ -298,8 +312,9 @@ def run_clean_staged(spark: SparkSession, root: str, fmt: str = "csv") -> dict[s
         paths = {"profile": io.write_version(profile_report(combined), root, "profile", "parquet")}
         run = StagedRun(combined, keep=work.keep)
         paths["cleaned"] = io.write_version(run.cleaned.orderBy(*price_order()), root, "cleaned", fmt)
+        failures = run.stage_failures()
         for name in ("failed_validation", "failed_duplicates", "failed_anomalies", "failed_cleaning"):
-            paths[name] = io.write_version(run.stage_failures()[name], root, name, fmt)
+            paths[name] = io.write_version(failures[name], root, name, fmt)
         _write_record(spark, root, "clean", paths)
     finally:
         work.remove()

@@ -25,7 +25,7 @@ from resaleflow.plans import jobs
 from resaleflow.plans import preset as P
 from resaleflow.plans import tables, tracing
 from resaleflow.plans.default_order import HASHED, IDENTIFIER, DefaultRun, StagedRun, all_rejects as _all_rejects
-from resaleflow.session import run_folder
+from resaleflow.session import checkpointed, run_folder
 from resaleflow.sources import extracts as X
 from resaleflow.sources import stage_io as io
 
@@ -36,6 +36,12 @@ def _run(spark: SparkSession, table_dir: str) -> DefaultRun:
     return DefaultRun(tables.combined(spark, table_dir))
 
 
+def _shared_run(spark: SparkSession, table_dir: str) -> DefaultRun:
+    """A run whose shared frames are checkpointed, for queries that combine
+    several of its outputs."""
+    return DefaultRun(tables.combined(spark, table_dir), keep=checkpointed(spark))
+
+
 # ------------------------------------------------------------------ sources
 
 def combine_sources(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -182,7 +188,7 @@ def identifier_collisions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def all_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _all_rejects(_run(spark, table_dir).stage_failures())
+    return _all_rejects(_shared_run(spark, table_dir).stage_failures())
 
 
 def transformed_output_order(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -198,18 +204,18 @@ def numeric_columns_of_cleaned(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 def identifier_format_check(spark: SparkSession, table_dir: str) -> DataFrame:
-    run = _run(spark, table_dir)
+    run = _shared_run(spark, table_dir)
     return audit.format_check(run.transformed, run.hashed)
 
 
 def identifier_length_distribution(spark: SparkSession, table_dir: str) -> DataFrame:
-    run = _run(spark, table_dir)
+    run = _shared_run(spark, table_dir)
     return audit.length_distribution(run.transformed, IDENTIFIER, "transformed").unionByName(
         audit.length_distribution(run.hashed, HASHED, "hashed"))
 
 
 def identifier_uniqueness(spark: SparkSession, table_dir: str) -> DataFrame:
-    run = _run(spark, table_dir)
+    run = _shared_run(spark, table_dir)
     return audit.uniqueness(run.transformed, IDENTIFIER, "transformed").unionByName(
         audit.uniqueness(run.hashed, HASHED, "hashed"))
 
@@ -220,22 +226,22 @@ def hashed_plain_absent(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def resale_run_summary(spark: SparkSession, table_dir: str) -> DataFrame:
-    run = _run(spark, table_dir)
+    run = _shared_run(spark, table_dir)
     return jobs.stage_summary(run.combined, run.stage_failures())
 
 
 # ------------------------------------------------------------------ tracing
 
 def row_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tracing.row_outcomes(tables.traced_combined(spark, table_dir))
+    return tracing.row_outcomes(tables.traced_combined(spark, table_dir), checkpointed(spark))
 
 
 def order_a_b_outcome_diff(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tracing.outcome_pairs(tables.traced_combined(spark, table_dir))
+    return tracing.outcome_pairs(tables.traced_combined(spark, table_dir), checkpointed(spark))
 
 
 def stage_rejects_by_source(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tracing.stage_rejects_by_source(tables.traced_combined(spark, table_dir))
+    return tracing.stage_rejects_by_source(tables.traced_combined(spark, table_dir), checkpointed(spark))
 
 
 # ------------------------------------------------------------------ profiles

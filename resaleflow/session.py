@@ -56,3 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one run's outputs."""
     return f"{checkpoint_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(spark: SparkSession):
+    """A ``keep(name, df)`` hook that checkpoints shared frames to the shared
+    checkpoint folder, so a query reading several outputs of one run
+    computes each shared frame once and recomputes from there on failure."""
+    checkpoint_root(spark)
+
+    def keep(name: str, df):
+        return df.checkpoint(eager=True)
+
+    return keep
