@@ -25,6 +25,7 @@ from resaleflow.plans.default_order import (
     HASHED, IDENTIFIER, DefaultRun, StagedRun, all_rejects,
 )
 from resaleflow.sources import extracts as X
+from resaleflow.sources.extracts import spread
 from resaleflow.sources import stage_io as io
 
 # Written outputs of a run, in inventory order.
@@ -83,18 +84,6 @@ class WorkTables:
             fs.delete(jpath, True)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """At least one partition per core before a work table is written, so
-    every later stage reading it runs on all cores. A frame computed in
-    fewer partitions (one unsplittable file per source, say) is hashed on a
-    row number, which needs no sort and is stable when a task is retried."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return (df.withColumn("_spread", F.monotonically_increasing_id())
-            .repartition(cores, "_spread").drop("_spread"))
-
-
 def stage_summary(combined: DataFrame, failures: dict[str, DataFrame]) -> DataFrame:
     """Rows in, rejected and out per stage of the default order. The lease
     stage rejects nothing. One count per table, then running sums over the

@@ -133,7 +133,20 @@ def read_extract(
             F.lit(source.position).alias(SOURCE_POSITION),
             F.monotonically_increasing_id().alias(SOURCE_ROW),
         ]
-    return raw.select(*cols)
+    return spread(raw.select(*cols))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer partitions than the session has
+    cores, such as one file that cannot be split, so the per-row rules that
+    follow use every core. Rows are hashed on a number assigned at the scan,
+    which needs no sort and is the same when a lost task is recomputed.
+    Scans that are already wide are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return (df.withColumn("_spread", F.monotonically_increasing_id())
+            .repartition(cores, "_spread").drop("_spread"))
 
 
 def apply_cutoff(df: DataFrame, source: Source) -> DataFrame:
