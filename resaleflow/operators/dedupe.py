@@ -83,14 +83,26 @@ def expand_copies(df: DataFrame, copies: str = COPIES, chunk: int = EXPANSION_CH
 
 
 def keep_best(df: DataFrame, keys: list[str], order: list[By], reason: str,
-              materialize: Callable[[DataFrame], DataFrame] | None = None) -> Split:
+              materialize: Callable[[DataFrame], DataFrame] | None = None,
+              stored_input: bool = False, distinct_input: bool = False) -> Split:
     """Per key keep the first row in ``order``; every other row fails with
     ``reason``, even when it ties. Kept plus failed equals the input as bags.
 
-    ``materialize`` may store the counted rows (for instance as a written
-    table); both outputs are derived from them.
+    When ``stored_input`` says the input is a stored table, reading it twice
+    is cheaper than an extra shuffle: the winners come straight from it and
+    the losers are its bag difference with them (``exceptAll``, which also
+    combines copies map-side). Otherwise the input is evaluated once, as
+    counted rows, and both sides derive from those. ``materialize`` may
+    store the kept rows (stored input) or the counted rows (otherwise).
+    ``distinct_input`` says no two input rows are identical, so every row
+    counts once and the counting aggregate is skipped.
     """
-    counted = count_copies(df)
+    if stored_input:
+        kept = best_per_key(df, keys, order)
+        if materialize is not None:
+            kept = materialize(kept)
+        return Split(kept, df.exceptAll(kept).withColumn(FAIL_REASON, F.lit(reason)))
+    counted = df.withColumn(COPIES, F.lit(1).cast("long")) if distinct_input else count_copies(df)
     if materialize is not None:
         counted = materialize(counted)
     kept = best_per_key(counted, keys, order)

@@ -47,6 +47,10 @@ def _lazy(name: str, df: DataFrame) -> DataFrame:
 class IdentifierStages:
     """Identifier, identifier dedupe and hash over a cleaned table.
 
+    ``distinct_cleaned`` says the cleaned rows are known to be distinct,
+    which business-key dedupe guarantees when it runs last on the final
+    text, as in the default order.
+
     ``keep(name, df)`` is called on the frames that several outputs share;
     a job passes one that stores them as written tables so they are
     computed once, while queries keep everything lazy.
@@ -55,6 +59,12 @@ class IdentifierStages:
     carry: list[str]
     keep: Keep = staticmethod(_lazy)
     averages_bounded: bool = False
+    distinct_cleaned: bool = False
+
+    @property
+    def stored(self) -> bool:
+        """Whether shared frames are stored, making inputs cheap to re-read."""
+        return self.keep is not _lazy
 
     @property
     def cleaned(self) -> DataFrame:
@@ -69,7 +79,8 @@ class IdentifierStages:
     def identifier_split(self) -> Split:
         # Highest price first, then every other column ascending, nulls last.
         return keep_best(self.identified, [IDENTIFIER], [By(P.PRICE, descending=True)], P.IDENTIFIER_DUPLICATE,
-                         materialize=lambda df: self.keep("identified_counted", df))
+                         materialize=lambda df: self.keep("transformed", df), stored_input=self.stored,
+                         distinct_input=self.distinct_cleaned)
 
     @property
     def transformed(self) -> DataFrame:
@@ -88,6 +99,8 @@ class DefaultRun(IdentifierStages):
     """The default order over a combined table."""
 
     averages_bounded = True
+    # No two kept rows share every column but price, so none are identical.
+    distinct_cleaned = True
 
     def __init__(self, combined: DataFrame, carry: list[str] | None = None, tie_order: list[By] | None = None,
                  keep: Keep | None = None):
@@ -120,7 +133,8 @@ class DefaultRun(IdentifierStages):
     def duplicates(self) -> Split:
         df = self.leased
         return keep_best(df, self.business_keys(df), [By(P.PRICE, descending=True)] + self.tie_order,
-                         P.DUPLICATE_KEY, materialize=lambda counted: self.keep("leased_counted", counted))
+                         P.DUPLICATE_KEY, materialize=lambda kept: self.keep("deduplicated", kept),
+                         stored_input=self.stored)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -169,7 +183,7 @@ class StagedRun(IdentifierStages):
     @cached_property
     def leased(self) -> DataFrame:
         # Dedupe ranks on the price coerced to a number, kept from then on.
-        return lease_terms(self.validation.passed).withColumn(P.PRICE, to_number(P.PRICE))
+        return self.keep("leased", lease_terms(self.validation.passed).withColumn(P.PRICE, to_number(P.PRICE)))
 
     @cached_property
     def duplicates(self) -> Split:
@@ -177,7 +191,7 @@ class StagedRun(IdentifierStages):
         df = self.leased
         keys = [c for c in _data(df, self.carry) if c != P.PRICE]
         return keep_best(df, keys, [By(P.PRICE, descending=True)] + self.tie_order, P.DUPLICATE_KEY,
-                         materialize=lambda counted: self.keep("leased_counted", counted))
+                         materialize=lambda kept: self.keep("deduplicated", kept), stored_input=self.stored)
 
     @cached_property
     def scored(self) -> DataFrame:

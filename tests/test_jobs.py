@@ -46,7 +46,7 @@ def test_full_run_outputs_equal_queries(spark, tmp_path):
     assert all(audit.values()) and len(audit) == 7
     # The written transformed table comes back in month, town, block order.
     written = jobs.read_output(spark, out, "transformed").collect()
-    keys = [(r["month"], r["town"], r["block"]) for r in written]
+    keys = [tuple((v is None, v) for v in (r["month"], r["town"], r["block"])) for r in written]
     assert keys == sorted(keys)
 
 
