@@ -288,6 +288,99 @@ PROFILE_NULLS_SQL = STAGES_SQL + "SELECT column_name, CAST(nulls AS BIGINT) AS n
     f"SELECT '{c}' AS column_name, count_if({c} IS NULL) AS nulls FROM combined"
     for c in ["month"] + _TEXT) + ")"
 
+NORMALIZED_COMBINED_SQL = STAGES_SQL + f"""
+SELECT month, {', '.join('upper(' + _strip(c) + ') AS ' + c for c in _TEXT)} FROM combined
+"""
+
+UNION_ALL_SOURCES_SQL = STAGES_SQL + f"SELECT {_COMBINED_COLS}, source_table FROM parsed"
+
+NUMERIC_COLUMNS_OF_CLEANED_SQL = STAGES_SQL + """
+SELECT floor_area_sqm, lease_commence_date, resale_price, lease_end_year FROM resale_cleaned
+"""
+
+PROFILE_SHAPE_SQL = STAGES_SQL + "SELECT CAST(count(*) AS BIGINT) AS rows, 11 AS columns FROM combined"
+
+IDENTIFIER_FORMAT_CHECK_SQL = STAGES_SQL + """
+SELECT coalesce(bool_and(starts_with(resale_identifier, 'S')), true) AS all_start_with_s,
+       (SELECT coalesce(bool_and(length(resale_identifier_hashed) = 64), true) FROM resale_hashed) AS all_hash_64
+FROM resale_transformed
+"""
+
+IDENTIFIER_LENGTH_DISTRIBUTION_SQL = STAGES_SQL + """
+SELECT 'transformed' AS output, CAST(length(resale_identifier) AS INTEGER) AS length, CAST(count(*) AS BIGINT) AS rows
+FROM resale_transformed WHERE resale_identifier IS NOT NULL GROUP BY 2
+UNION ALL
+SELECT 'hashed', CAST(length(resale_identifier_hashed) AS INTEGER), CAST(count(*) AS BIGINT)
+FROM resale_hashed WHERE resale_identifier_hashed IS NOT NULL GROUP BY 2
+"""
+
+IDENTIFIER_UNIQUENESS_SQL = STAGES_SQL + """
+SELECT 'transformed' AS output, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT resale_identifier) AS BIGINT) AS distinct_values,
+       count(*) = count(DISTINCT resale_identifier) AS all_unique FROM resale_transformed
+UNION ALL
+SELECT 'hashed', CAST(count(*) AS BIGINT), CAST(count(DISTINCT resale_identifier_hashed) AS BIGINT),
+       count(*) = count(DISTINCT resale_identifier_hashed) FROM resale_hashed
+"""
+
+
+def _numeric_profile(col: str, value: str, with_std: bool) -> str:
+    std = f"stddev_samp({value})" if with_std else "CAST(NULL AS DOUBLE)"
+    return (f"SELECT '{col}' AS column_name, CAST(count({value}) AS BIGINT) AS count, avg({value}) AS mean, "
+            f"{std} AS std, CAST(min({value}) AS DOUBLE) AS min, quantile_cont({value}, 0.25) AS p25, "
+            f"quantile_cont({value}, 0.5) AS p50, quantile_cont({value}, 0.75) AS p75, "
+            f"CAST(max({value}) AS DOUBLE) AS max FROM resale_cleaned")
+
+
+PROFILE_NUMERIC_SQL = STAGES_SQL + " UNION ALL ".join([
+    _numeric_profile("floor_area_sqm", "floor_area_sqm", True),
+    _numeric_profile("resale_price", "resale_price", True),
+    _numeric_profile("lease_commence_date", "CAST(lease_commence_date AS DOUBLE)", True),
+    _numeric_profile("lease_end_year", "CAST(lease_end_year AS DOUBLE)", True),
+    _numeric_profile("month", "CAST(date_diff('day', DATE '1970-01-01', month) AS DOUBLE)", False),
+])
+
+PROFILE_CATEGORIES_SQL = STAGES_SQL + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS distinct_values, "
+    f"coalesce(list_sort(list(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL))[1:20], []) AS first_values FROM combined"
+    for c in _TEXT)
+
+DISTINCT_TOWNS_FLAT_TYPES_SQL = STAGES_SQL + """
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) AS INTEGER) AS position
+FROM (SELECT DISTINCT 'town' AS column_name, town AS value FROM resale_cleaned WHERE town IS NOT NULL
+      UNION SELECT DISTINCT 'flat_type', flat_type FROM resale_cleaned WHERE flat_type IS NOT NULL)
+"""
+
+PREVIEW_ROWS_SQL = STAGES_SQL + f"""
+, numbered AS (
+  SELECT *, row_number() OVER (ORDER BY month ASC NULLS LAST, town ASC NULLS LAST, block ASC NULLS LAST,
+                                        resale_identifier ASC NULLS LAST) AS position,
+         count(*) OVER () AS total
+  FROM resale_transformed
+)
+SELECT {_CLEANED_COLS}, resale_identifier, 'head' AS part, CAST(position AS BIGINT) AS position FROM numbered WHERE position <= 5
+UNION ALL
+SELECT {_CLEANED_COLS}, resale_identifier, 'tail', CAST(position AS BIGINT) FROM numbered WHERE position > total - 5
+"""
+
+RESALE_RUN_SUMMARY_SQL = STAGES_SQL + """
+, counts AS (
+  SELECT 'validation' AS stage, 1 AS position, (SELECT count(*) FROM validation_rejects) AS rejected
+  UNION ALL SELECT 'cleaning', 2, (SELECT count(*) FROM cleaning_rejects)
+  UNION ALL SELECT 'lease', 3, 0
+  UNION ALL SELECT 'duplicates', 4, (SELECT count(*) FROM business_key_duplicates)
+  UNION ALL SELECT 'anomalies', 5, (SELECT count(*) FROM price_anomaly_rejects)
+  UNION ALL SELECT 'identifier', 6, (SELECT count(*) FROM identifier_duplicates)
+)
+SELECT stage, CAST(position AS INTEGER) AS position,
+       CAST((SELECT count(*) FROM combined) - coalesce(sum(rejected) OVER (ORDER BY position
+            ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS rows_in,
+       CAST(rejected AS BIGINT) AS rows_rejected,
+       CAST((SELECT count(*) FROM combined) - sum(rejected) OVER (ORDER BY position
+            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS rows_out
+FROM counts
+"""
+
 # Query name to statement, for the queries that one statement describes.
 QUERY_SQL = {
     "combine_sources": COMBINED_SQL,
@@ -315,4 +408,16 @@ QUERY_SQL = {
     "raw_validation_reason_counts": RAW_VALIDATION_REASON_COUNTS_SQL,
     "month_parse_failures": MONTH_PARSE_FAILURES_SQL,
     "profile_nulls": PROFILE_NULLS_SQL,
+    "normalized_combined": NORMALIZED_COMBINED_SQL,
+    "union_all_sources": UNION_ALL_SOURCES_SQL,
+    "numeric_columns_of_cleaned": NUMERIC_COLUMNS_OF_CLEANED_SQL,
+    "profile_shape": PROFILE_SHAPE_SQL,
+    "identifier_format_check": IDENTIFIER_FORMAT_CHECK_SQL,
+    "identifier_length_distribution": IDENTIFIER_LENGTH_DISTRIBUTION_SQL,
+    "identifier_uniqueness": IDENTIFIER_UNIQUENESS_SQL,
+    "profile_numeric": PROFILE_NUMERIC_SQL,
+    "profile_categories": PROFILE_CATEGORIES_SQL,
+    "distinct_towns_flat_types": DISTINCT_TOWNS_FLAT_TYPES_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "resale_run_summary": RESALE_RUN_SUMMARY_SQL,
 }
