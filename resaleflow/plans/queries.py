@@ -199,6 +199,20 @@ def cleaned_price_order(spark: SparkSession, table_dir: str) -> DataFrame:
     return number_rows(_run(spark, table_dir).cleaned, jobs.price_order())
 
 
+def price_per_sqm_trend(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Rows and mean, lowest and highest price per square metre per sale
+    month and town over the cleaned table: the market trend that the
+    flat-type and town anomaly groups do not follow."""
+    cleaned = _run(spark, table_dir).cleaned
+    per_sqm = F.col(P.PRICE) / F.col(P.AREA)
+    return (
+        cleaned.where(F.col("month").isNotNull() & F.col("town").isNotNull())
+        .groupBy(F.date_format("month", "yyyy-MM").alias("year_month"), "town")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.avg(per_sqm).alias("mean_price_per_sqm"),
+             F.min(per_sqm).alias("min_price_per_sqm"), F.max(per_sqm).alias("max_price_per_sqm"))
+    )
+
+
 def numeric_columns_of_cleaned(spark: SparkSession, table_dir: str) -> DataFrame:
     return select_by_type(_run(spark, table_dir).cleaned)
 

@@ -381,6 +381,13 @@ SELECT stage, CAST(position AS INTEGER) AS position,
 FROM counts
 """
 
+PRICE_PER_SQM_TREND_SQL = STAGES_SQL + """
+SELECT strftime(month, '%Y-%m') AS year_month, town, CAST(count(*) AS BIGINT) AS rows,
+       avg(resale_price / floor_area_sqm) AS mean_price_per_sqm, min(resale_price / floor_area_sqm) AS min_price_per_sqm,
+       max(resale_price / floor_area_sqm) AS max_price_per_sqm
+FROM resale_cleaned WHERE month IS NOT NULL AND town IS NOT NULL GROUP BY 1, 2
+"""
+
 # Query name to statement, for the queries that one statement describes.
 QUERY_SQL = {
     "combine_sources": COMBINED_SQL,
@@ -420,4 +427,5 @@ QUERY_SQL = {
     "distinct_towns_flat_types": DISTINCT_TOWNS_FLAT_TYPES_SQL,
     "preview_rows": PREVIEW_ROWS_SQL,
     "resale_run_summary": RESALE_RUN_SUMMARY_SQL,
+    "price_per_sqm_trend": PRICE_PER_SQM_TREND_SQL,
 }
