@@ -213,6 +213,20 @@ def price_per_sqm_trend(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def anomaly_rate_by_group(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per flat type and town of the deduplicated rows: rows, rows flagged
+    as anomalous and their share, to judge whether one z limit suits every
+    group."""
+    scored = _run(spark, table_dir).scored
+    return (
+        scored.where(F.col("flat_type").isNotNull() & F.col("town").isNotNull())
+        .groupBy("flat_type", "town")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
+             F.count_if("is_anomalous").cast("bigint").alias("anomalous_rows"))
+        .withColumn("anomalous_share", F.col("anomalous_rows") / F.col("rows"))
+    )
+
+
 def numeric_columns_of_cleaned(spark: SparkSession, table_dir: str) -> DataFrame:
     return select_by_type(_run(spark, table_dir).cleaned)
 

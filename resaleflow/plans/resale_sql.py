@@ -388,6 +388,12 @@ SELECT strftime(month, '%Y-%m') AS year_month, town, CAST(count(*) AS BIGINT) AS
 FROM resale_cleaned WHERE month IS NOT NULL AND town IS NOT NULL GROUP BY 1, 2
 """
 
+ANOMALY_RATE_BY_GROUP_SQL = STAGES_SQL + """
+SELECT flat_type, town, CAST(count(*) AS BIGINT) AS rows, CAST(count_if(is_anomalous) AS BIGINT) AS anomalous_rows,
+       count_if(is_anomalous) / count(*) AS anomalous_share
+FROM scored WHERE flat_type IS NOT NULL AND town IS NOT NULL GROUP BY 1, 2
+"""
+
 # Query name to statement, for the queries that one statement describes.
 QUERY_SQL = {
     "combine_sources": COMBINED_SQL,
@@ -428,4 +434,5 @@ QUERY_SQL = {
     "preview_rows": PREVIEW_ROWS_SQL,
     "resale_run_summary": RESALE_RUN_SUMMARY_SQL,
     "price_per_sqm_trend": PRICE_PER_SQM_TREND_SQL,
+    "anomaly_rate_by_group": ANOMALY_RATE_BY_GROUP_SQL,
 }
