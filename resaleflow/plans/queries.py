@@ -132,6 +132,10 @@ def cross_source_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
     return tracing.cross_source_duplicates(tables.traced_combined(spark, table_dir))
 
 
+def extract_overlap_conflicts(spark: SparkSession, table_dir: str) -> DataFrame:
+    return tracing.extract_overlap_conflicts(tables.traced_combined(spark, table_dir))
+
+
 def group_price_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     return _group_stats(_run(spark, table_dir).duplicates.passed, P.ANOMALY_KEYS, P.PRICE).select(
         "flat_type", "town", F.col("rows").cast("bigint"), "price_mean", "price_std")

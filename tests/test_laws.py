@@ -81,3 +81,28 @@ def test_summary_chain(spark):
     for prev, cur in zip(rows, rows[1:]):
         assert cur["rows_in"] == prev["rows_out"]
     assert rows[-1]["rows_out"] == Q.resale_transformed(spark, d).count()
+
+
+def test_overlap_conflicts_match_brute_force(spark):
+    from collections import defaultdict
+
+    from resaleflow.plans.tables import TRACE
+
+    d = scale_dir("odd")
+    run = DefaultRun(tables.traced_combined(spark, d), carry=TRACE)
+    keys = run.business_keys(run.leased)
+    groups = defaultdict(list)
+    for r in run.leased.select(*keys, "resale_price", "source_table").collect():
+        groups[tuple(r[k] for k in keys)].append((r["resale_price"], r["source_table"]))
+    expected = defaultdict(lambda: [0, 0, 0.0])
+    for rows in groups.values():
+        sources = tuple(sorted({s for _, s in rows}))
+        prices = [p for p, _ in rows if p is not None]
+        if len(sources) > 1 and len(set(prices)) > 1:
+            e = expected[sources]
+            e[0] += 1
+            e[1] += len(rows)
+            e[2] = max(e[2], max(prices) - min(prices))
+    got = {tuple(r["sources"]): [r["groups"], r["rows"], r["max_price_gap"]]
+           for r in Q.extract_overlap_conflicts(spark, d).collect()}
+    assert got == {k: v for k, v in expected.items()}
