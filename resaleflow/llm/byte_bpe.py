@@ -13,7 +13,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate, islice
+from itertools import accumulate, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,9 +25,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Pieces a worker remembers, and characters above which a text's pieces are
-# taken in runs; both only bound memory.
-REMEMBERED_PIECES = 200_000
+# Pieces a worker remembers, and characters that it cuts up at once; longer
+# texts are taken in runs of pieces. Both only bound memory.
+REMEMBERED_PIECES = 600_000
 LONG_TEXT = 1_000_000
 
 
@@ -58,27 +58,38 @@ class Codec:
         self.token_bytes = {rank: token for token, rank in ranks.items()}
         self.pieces: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Token ids as packed 32-bit integers."""
-        return b"".join(self._encode_pieces(run) for run in self._runs(text))
-
-    def _runs(self, text: str) -> Iterator[list[str]]:
-        if len(text) <= LONG_TEXT:
-            yield self.pattern.findall(text)
-            return
-        pieces = (m.group() for m in self.pattern.finditer(text))
-        while run := list(islice(pieces, 65_536)):
-            yield run
-
-    def _encode_pieces(self, pieces: list[str]) -> bytes:
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """Token ids of each text as packed 32-bit integers."""
+        for group in self._groups(texts):
+            if len(group[0]) > LONG_TEXT:
+                pieces = (m.group() for m in self.pattern.finditer(group[0]))
+                yield b"".join(self._look_up([run])[0] for run in iter(lambda: list(islice(pieces, 65_536)), []))
+            else:
+                yield from self._look_up([self.pattern.findall(text) for text in group])
+
+    @staticmethod
+    def _groups(texts: list[str]) -> Iterator[list[str]]:
+        """Texts of up to LONG_TEXT characters together, or one longer text."""
+        group, size = [], 0
+        for text in texts:
+            if group and size + len(text) > LONG_TEXT:
+                yield group
+                group, size = [], 0
+            group.append(text)
+            size += len(text)
+        if group:
+            yield group
+
+    def _look_up(self, runs: list[list[str]]) -> list[bytes]:
         known = self.pieces
-        if new := list({p for p in pieces if p not in known}):
-            if len(known) > REMEMBERED_PIECES:
-                known.clear()
-                new = list(set(pieces))
-            for piece, found in zip(new, self.encoder.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[piece] = np.asarray(found.ids, np.int32).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        if len(known) > REMEMBERED_PIECES:
+            known.clear()
+        if new := list(set().union(*runs).difference(known)):
+            found = self.encoder.encode(new, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found.ids, np.int32)
+            ends = np.searchsorted(np.array(found.word_ids), np.arange(len(new) + 1)).tolist()
+            known.update(zip(new, (ids[a:b].tobytes() for a, b in pairwise(ends)), strict=True))
+        return [b"".join(map(known.__getitem__, run)) for run in runs]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
@@ -112,7 +123,7 @@ def encoder(spark: SparkSession, ranks: bytes):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         own = codec(shared.value)
-        return _large_lists([own.encode(t.as_py() or "") for t in texts], pa.int32())
+        return _large_lists(list(own.encode([t.as_py() or "" for t in texts])), pa.int32())
 
     return encode
 

@@ -27,7 +27,7 @@ WORD = re.compile(r"\w+")
 SHORT_STEM, LONG_STEM = 4, 6
 # Weight of the constant term, and examples in a block of the index.
 CONSTANT = 2.0
-BLOCK = 64
+BLOCK = 256
 # Answers that a worker remembers; many texts have the same vector.
 REMEMBERED = 100_000
 
@@ -38,13 +38,13 @@ def stems(word: str) -> set[str]:
 
 
 class Vocabulary:
-    """Terms and their inverse document frequency; term 0 is the constant."""
+    """Terms, the most telling first, and their inverse document frequency;
+    term 0 is the constant."""
 
     def __init__(self, idf: dict[str, float]):
-        self.terms = sorted(idf)
-        self.numbers = {term: n for n, term in enumerate(self.terms, 1)}
-        self.starts = {term[:SHORT_STEM] for term in self.terms}
-        self.idf = [0.0, *(idf[term] for term in self.terms)]
+        self.numbers = {term: n for n, term in enumerate(idf, 1)}
+        self.starts = {term[:SHORT_STEM] for term in idf}
+        self.idf = [0.0, *idf.values()]
 
     def key(self, text: str) -> tuple:
         """What a vector is made of: the text's length on a coarse scale, and
@@ -94,17 +94,20 @@ class ExampleIndex:
         by entry."""
         terms, weights = self.vocabulary.vector(key)
         bounds = weights @ self.largest[terms]
-        best: list[tuple[float, int]] = []
+        query = list(zip(terms.tolist(), weights.tolist(), strict=True))
+        scores = np.full(len(self.number), -1.0)
+        best = np.full(k, -1.0)
         for block in np.argsort(-bounds, kind="stable").tolist():
-            if len(best) == k and bounds[block] < -best[-1][0] - 1e-12:
+            if bounds[block] < best[0] - 1e-12:
                 break
-            scores = np.zeros(BLOCK)
-            for term, weight in zip(terms.tolist(), weights, strict=True):
+            part = scores[block * BLOCK : (block + 1) * BLOCK]
+            part[:] = 0.0
+            for term, weight in query:
                 if posting := self.postings.get((term, block)):
-                    scores[posting[0]] += weight * posting[1]
-            size = min(BLOCK, len(self.number) - block * BLOCK)
-            best = sorted([*best, *((-s, block * BLOCK + i) for i, s in enumerate(scores[:size].tolist()))])[:k]
-        return [(-s, entry) for s, entry in best]
+                    part[posting[0]] += weight * posting[1]
+            best = np.sort(np.concatenate([best, part[part > best[0]]]))[-k:]
+        near = np.flatnonzero(scores >= max(best[0], 0.0))
+        return [(float(scores[e]), int(e)) for e in near[np.argsort(-scores[near], kind="stable")][:k]]
 
     def judge(self, key: tuple, k: int, evidence: int = 3) -> tuple[float, list[int]]:
         """The share of toxic votes among the ``k`` nearest examples, each
@@ -157,7 +160,7 @@ def document_frequencies(docs: DataFrame, terms: list[str]) -> tuple[dict[str, i
     return {term: counts.get(n, 0) for term, n in found.numbers.items()}, counts.get(0, 0)
 
 
-def train(docs: DataFrame, labels: DataFrame, most_examples: int = 8000, terms: int = 192) -> ExampleIndex:
+def train(docs: DataFrame, labels: DataFrame, most_examples: int = 8000, terms: int = 64) -> ExampleIndex:
     """Indexes at most ``most_examples`` labelled documents; the frequencies
     of the ``terms`` terms are counted over all documents."""
     examples = training_documents(docs, labels, "toxic", most_examples)
