@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A sale month as written in the extracts: four-digit year, '-', month 1 to 12
 # with or without a leading zero.
-MONTH_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])$"
+MONTH_PATTERN = r"^[0-9]{4}-(0?[1-9]|1[0-2])\z"
 
 
 def _col(c: str | Column) -> Column:

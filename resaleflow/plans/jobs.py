@@ -25,7 +25,6 @@ from resaleflow.plans.default_order import (
     HASHED, IDENTIFIER, DefaultRun, StagedRun, all_rejects,
 )
 from resaleflow.sources import extracts as X
-from resaleflow.sources.extracts import spread
 from resaleflow.sources import stage_io as io
 
 # Written outputs of a run, in inventory order.
@@ -60,8 +59,9 @@ def output_order() -> list:
 
 
 def price_order() -> list:
-    """Written order of the cleaned table."""
-    return [F.col(P.PRICE).desc_nulls_last()]
+    """Written order of the cleaned table. The columns after the price only
+    split rows of one price over tasks."""
+    return [F.col(P.PRICE).desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in ("month", "town", "block", "street_name"))]
 
 
 class WorkTables:
@@ -74,7 +74,7 @@ class WorkTables:
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
-        spread(df).write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         self.made = True
         return self.spark.read.parquet(path)
 
@@ -128,7 +128,7 @@ class RunOutputs:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def run_full(spark: SparkSession, table_dir: str, out_root: str, fmt: str = "csv") -> RunOutputs:
+def run_full(spark: SparkSession, table_dir: str, out_root: str, fmt: str = "parquet") -> RunOutputs:
     """The whole default job: combine, profile, validate, clean, lease, dedupe,
     anomalies, identifiers, identifier dedupe and hashing; write the ten
     outputs, the profile and the stage summary, replacing earlier ones."""
@@ -273,7 +273,7 @@ def stage_paths(spark: SparkSession, root: str, stage: str) -> dict[str, str]:
     return {r["output"]: r["path"] for r in spark.read.parquet(latest).collect()}
 
 
-def run_ingest(spark: SparkSession, table_dir: str, root: str, fmt: str = "csv") -> dict[str, str]:
+def run_ingest(spark: SparkSession, table_dir: str, root: str, fmt: str = "parquet") -> dict[str, str]:
     """Combine the listed extracts, write the combined table and the ingest
     report (rows each cutoff removed, shape and month span)."""
     srcs = tables.sources(spark, table_dir)
@@ -291,7 +291,7 @@ def run_ingest(spark: SparkSession, table_dir: str, root: str, fmt: str = "csv")
     return paths
 
 
-def run_clean_staged(spark: SparkSession, root: str, fmt: str = "csv") -> dict[str, str]:
+def run_clean_staged(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, str]:
     """Reload the newest combined table, profile it and run the staged
     order; write the cleaned table and the four reject tables."""
     combined_path = stage_paths(spark, root, "ingest")["combined"]
@@ -310,7 +310,7 @@ def run_clean_staged(spark: SparkSession, root: str, fmt: str = "csv") -> dict[s
     return paths
 
 
-def run_transform_staged(spark: SparkSession, root: str, fmt: str = "csv") -> dict[str, str]:
+def run_transform_staged(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, str]:
     """Reload the newest cleaned table, derive and dedupe identifiers, and
     write the transformed, hashed and identifier reject tables."""
     cleaned = io.read_table(spark, stage_paths(spark, root, "clean")["cleaned"], CLEANED_SCHEMA, fmt)

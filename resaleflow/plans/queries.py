@@ -25,7 +25,7 @@ from resaleflow.plans import jobs
 from resaleflow.plans import preset as P
 from resaleflow.plans import tables, tracing
 from resaleflow.plans.default_order import HASHED, IDENTIFIER, DefaultRun, StagedRun, all_rejects as _all_rejects
-from resaleflow.session import checkpointed, run_folder
+from resaleflow.session import run_folder, stored
 from resaleflow.sources import extracts as X
 from resaleflow.sources import stage_io as io
 
@@ -33,13 +33,22 @@ NUMERIC_PROFILE_COLUMNS = ["floor_area_sqm", "resale_price", "lease_commence_dat
 
 
 def _run(spark: SparkSession, table_dir: str) -> DefaultRun:
-    return DefaultRun(tables.combined(spark, table_dir))
+    """A run that stores what several of its later stages read, so that a
+    query over kept rows reads each extract once."""
+    return DefaultRun(tables.combined(spark, table_dir), keep=stored(spark, {"deduplicated", "scored", "transformed"}))
 
 
 def _shared_run(spark: SparkSession, table_dir: str) -> DefaultRun:
-    """A run whose shared frames are checkpointed, for queries that combine
-    several of its outputs."""
-    return DefaultRun(tables.combined(spark, table_dir), keep=checkpointed(spark))
+    """A run that stores all shared frames, for queries over rejects or over
+    several outputs."""
+    return DefaultRun(tables.combined(spark, table_dir), keep=stored(spark))
+
+
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """``df`` written as a table of its own, also when empty, and read back."""
+    path = f"{run_folder(spark, name)}/{name}"
+    io.write_table(df, path)
+    return io.read_table(spark, path, df.schema)
 
 
 # ------------------------------------------------------------------ sources
@@ -105,7 +114,7 @@ def unparseable_numbers(spark: SparkSession, table_dir: str) -> DataFrame:
 # ------------------------------------------------------------ default order
 
 def validation_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _run(spark, table_dir).validation.failed
+    return _written(spark, "failed_validation", _run(spark, table_dir).validation.failed)
 
 
 def rule_violation_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -117,7 +126,7 @@ def normalized_combined(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def cleaning_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _run(spark, table_dir).cleaning.failed
+    return _written(spark, "failed_cleaning", _run(spark, table_dir).cleaning.failed)
 
 
 def lease_terms(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -125,7 +134,7 @@ def lease_terms(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def business_key_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _run(spark, table_dir).duplicates.failed
+    return _written(spark, "failed_duplicates", _shared_run(spark, table_dir).duplicates.failed)
 
 
 def cross_source_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -146,11 +155,11 @@ def price_zscores(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def price_anomaly_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _run(spark, table_dir).anomalies.failed
+    return _written(spark, "failed_anomalies", _run(spark, table_dir).anomalies.failed)
 
 
 def resale_cleaned(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _run(spark, table_dir).cleaned
+    return _written(spark, "cleaned", _run(spark, table_dir).cleaned.orderBy(*jobs.price_order()))
 
 
 def monthly_average_price(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -163,15 +172,15 @@ def resale_identifiers(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def identifier_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _run(spark, table_dir).failed_transform_duplicates
+    return _written(spark, "failed_transform_duplicates", _shared_run(spark, table_dir).failed_transform_duplicates)
 
 
 def resale_transformed(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _run(spark, table_dir).transformed
+    return _written(spark, "transformed", _run(spark, table_dir).transformed.orderBy(*jobs.output_order()))
 
 
 def resale_hashed(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _run(spark, table_dir).hashed
+    return _written(spark, "hashed", _run(spark, table_dir).hashed.orderBy(*jobs.output_order()))
 
 
 def identifier_collisions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -192,7 +201,7 @@ def identifier_collisions(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def all_rejects(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _all_rejects(_shared_run(spark, table_dir).stage_failures())
+    return _written(spark, "failed_records", _all_rejects(_shared_run(spark, table_dir).stage_failures()))
 
 
 def transformed_output_order(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -264,16 +273,23 @@ def resale_run_summary(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ tracing
 
+def _traced(spark: SparkSession, table_dir: str):
+    """The traced combined table, stored before any stage reads it, so that
+    all stages see the same row numbers, and the hook that stored it."""
+    keep = stored(spark)
+    return keep("traced", tables.traced_combined(spark, table_dir)), keep
+
+
 def row_outcomes(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tracing.row_outcomes(tables.traced_combined(spark, table_dir), checkpointed(spark))
+    return tracing.row_outcomes(*_traced(spark, table_dir))
 
 
 def order_a_b_outcome_diff(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tracing.outcome_pairs(tables.traced_combined(spark, table_dir), checkpointed(spark))
+    return tracing.outcome_pairs(*_traced(spark, table_dir))
 
 
 def stage_rejects_by_source(spark: SparkSession, table_dir: str) -> DataFrame:
-    return tracing.stage_rejects_by_source(tables.traced_combined(spark, table_dir), checkpointed(spark))
+    return tracing.stage_rejects_by_source(*_traced(spark, table_dir))
 
 
 # ------------------------------------------------------------------ profiles
@@ -355,14 +371,14 @@ def resale_full_run(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def resale_ingest(spark: SparkSession, table_dir: str) -> DataFrame:
     paths = jobs.run_ingest(spark, table_dir, run_folder(spark, "ingest"))
-    return io.read_table(spark, paths["combined"], jobs.COMBINED_SCHEMA, "csv")
+    return io.read_table(spark, paths["combined"], jobs.COMBINED_SCHEMA)
 
 
 def resale_clean_staged(spark: SparkSession, table_dir: str) -> DataFrame:
     root = run_folder(spark, "clean-staged")
     jobs.run_ingest(spark, table_dir, root)
     paths = jobs.run_clean_staged(spark, root)
-    return io.read_table(spark, paths["cleaned"], jobs.CLEANED_SCHEMA, "csv")
+    return io.read_table(spark, paths["cleaned"], jobs.CLEANED_SCHEMA)
 
 
 def resale_transform_staged(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -370,7 +386,7 @@ def resale_transform_staged(spark: SparkSession, table_dir: str) -> DataFrame:
     jobs.run_ingest(spark, table_dir, root)
     jobs.run_clean_staged(spark, root)
     paths = jobs.run_transform_staged(spark, root)
-    return io.read_table(spark, paths["transformed"], jobs.TRANSFORMED_SCHEMA, "csv")
+    return io.read_table(spark, paths["transformed"], jobs.TRANSFORMED_SCHEMA)
 
 
 def resale_staged_run(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -378,7 +394,7 @@ def resale_staged_run(spark: SparkSession, table_dir: str) -> DataFrame:
     jobs.run_ingest(spark, table_dir, root)
     jobs.run_clean_staged(spark, root)
     paths = jobs.run_transform_staged(spark, root)
-    return io.read_table(spark, paths["hashed"], jobs.HASHED_SCHEMA, "csv")
+    return io.read_table(spark, paths["hashed"], jobs.HASHED_SCHEMA)
 
 
 def _finished_run(spark: SparkSession, table_dir: str) -> jobs.RunOutputs:

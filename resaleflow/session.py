@@ -58,13 +58,18 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpointed(spark: SparkSession):
-    """A ``keep(name, df)`` hook that checkpoints shared frames to the shared
-    checkpoint folder, so a query reading several outputs of one run
-    computes each shared frame once and recomputes from there on failure."""
-    checkpoint_root(spark)
+def stored(spark: SparkSession, names: set[str] | None = None):
+    """A ``keep(name, df)`` hook that writes shared frames (all, or those named)
+    as parquet under the shared checkpoint folder and reads them back, so that
+    a frame with several readers is computed once and a lost executor costs
+    only what follows the last stored frame."""
+    folder = run_folder(spark, "shared")
 
     def keep(name: str, df):
-        return df.checkpoint(eager=True)
+        if names is not None and name not in names:
+            return df
+        path = f"{folder}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
 
     return keep

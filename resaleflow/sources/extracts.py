@@ -14,7 +14,7 @@ import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,7 +115,8 @@ def read_extract(
     strict: bool = False,
     tag: bool = False,
 ) -> DataFrame:
-    """Scan an extract, null missing-value tokens and parse the sale month.
+    """Scan an extract, null missing-value tokens and parse the sale month,
+    which is called ``month`` whatever the extract calls it.
 
     With ``tag`` the rows carry ``source_table``, ``source_position`` and
     ``source_row``, a number unique within the extract. It is assigned right
@@ -123,37 +124,32 @@ def read_extract(
     same each time the scan is evaluated.
     """
     raw = scan_extract(spark, source)
-    cols = [
-        (parse_month(null_tokens(c), strict) if c == source.date_col else null_tokens(c)).alias(c)
-        for c in raw.columns
-    ]
+    cols = clean_columns(raw.columns, source, strict)
     if tag:
         cols += [
             F.lit(source.name).alias(SOURCE_TABLE),
             F.lit(source.position).alias(SOURCE_POSITION),
             F.monotonically_increasing_id().alias(SOURCE_ROW),
         ]
-    return spread(raw.select(*cols))
+    return raw.select(*cols)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer partitions than the session has
-    cores, such as one file that cannot be split, so the per-row rules that
-    follow use every core. Rows are hashed on a number assigned at the scan,
-    which needs no sort and is the same when a lost task is recomputed.
-    Scans that are already wide are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return (df.withColumn("_spread", F.monotonically_increasing_id())
-            .repartition(cores, "_spread").drop("_spread"))
+def clean_columns(columns: list[str], source: Source, strict: bool = False) -> list[Column]:
+    """An extract's columns with tokens nulled and its sale month parsed as
+    ``month``. A column that is called month but is not the sale month is left
+    out."""
+    return [
+        (parse_month(null_tokens(c), strict).alias(MONTH) if c == source.date_col else null_tokens(c).alias(c))
+        for c in columns
+        if c == source.date_col or c != MONTH
+    ]
 
 
 def apply_cutoff(df: DataFrame, source: Source) -> DataFrame:
     """Keep rows at or after the extract's lower month bound, if it has one."""
     if source.cutoff is None:
         return df
-    return df.where(F.col(source.date_col) >= F.lit(source.cutoff))
+    return df.where(F.col(MONTH) >= F.lit(source.cutoff))
 
 
 def stack(frames: list[DataFrame]) -> DataFrame:
@@ -198,7 +194,7 @@ def source_row_counts(
     frames = []
     for s in sources:
         df = read_extract(spark, s)
-        month = F.col(s.date_col)
+        month = F.col(MONTH)
         kept_by_cutoff = F.lit(True) if s.cutoff is None else F.coalesce(month >= F.lit(s.cutoff), F.lit(False))
         frames.append(
             df.agg(

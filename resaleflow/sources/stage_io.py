@@ -1,10 +1,10 @@
 """Writing and reloading stage tables.
 
-Stage tables are headed CSV datasets, as the batch job's consumers expect,
-or parquet. CSV options are chosen so that a round trip loses nothing:
-quotes are doubled, fields may span lines and edge white space is neither
-trimmed on write nor on read. Spark's CSV reader reads empty text back as
-null; stage tables never hold empty text, since it is a missing-value token.
+Stage tables are parquet, or headed CSV for tools that need it. CSV options
+are chosen so that a round trip loses little: quotes are doubled, fields may
+span lines and edge white space is neither trimmed on write nor on read. Only
+empty text comes back as null, because Spark's CSV reader cannot tell the two
+apart; the combined table has none, as empty text is a missing-value token.
 
 Outputs are versioned so that a stage restarted after a stop never reads a
 half-written table: each write goes to a fresh version folder, and a reader
@@ -46,7 +46,7 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` whole with ``df``."""
     writer = df.write.mode("overwrite")
     if fmt == "csv":
@@ -55,7 +55,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "csv") -> None:
         writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Reload a stage table with its declared schema; nothing is inferred."""
     if fmt == "csv":
         return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
@@ -103,7 +103,7 @@ def latest_committed_version(spark: SparkSession, root: str, name: str) -> str |
     return None
 
 
-def write_version(df: DataFrame, root: str, name: str, fmt: str = "csv") -> str:
+def write_version(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of output ``name`` and return its path.
     Older versions stay until their owner removes them, so a reader that
     started earlier keeps a consistent table."""

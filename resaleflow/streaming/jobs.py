@@ -22,8 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from resaleflow.functions.dates import in_period, parse_month
-from resaleflow.functions.text import null_tokens
+from resaleflow.functions.dates import in_period
 from resaleflow.operators.clean import clean_records, string_columns
 from resaleflow.operators.derive import lease_terms
 from resaleflow.operators.rules import split_by_rules
@@ -59,10 +58,7 @@ def combined_stream(spark: SparkSession, sources: list[X.Source], max_files: int
     frames = []
     for s in sources:
         raw = stream_extract(spark, s, max_files)
-        parsed = raw.select(*[
-            (parse_month(null_tokens(c)) if c == s.date_col else null_tokens(c)).alias(c) for c in raw.columns
-        ])
-        frames.append(X.apply_cutoff(parsed, s))
+        frames.append(X.apply_cutoff(raw.select(*X.clean_columns(raw.columns, s)), s))
     stacked = tables.conform(X.stack(frames))
     return stacked.where(in_period("month", *P.PERIOD))
 
