@@ -33,9 +33,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces secrets in the texts and counts the characters anew."""
-    found = docs.withColumn("_secrets", secret_scan.secrets()("text"))
-    clean = found.withColumn("text", secret_scan.redact(F.col("text"), F.col("_secrets")))
-    changed = F.size("_secrets") > 0
+    name = "_".join(["secrets", *docs.columns])  # a name that no column has
+    found = docs.withColumn(name, secret_scan.secrets()("text"))
+    clean = found.withColumn("text", secret_scan.redact(F.col("text"), F.col(name)))
+    changed = F.size(name) > 0
     return clean.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))).select(*docs.columns)
 
 

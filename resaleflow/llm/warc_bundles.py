@@ -30,7 +30,8 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 def plan_records(pages: DataFrame, least_shared: int = 1000) -> DataFrame:
     """Each page with its payload, the payload's size and SHA-1, and for a
     revisit the page that holds the payload: the largest page id among equal
-    payloads of ``least_shared`` bytes or more. A null html is empty."""
+    payloads of ``least_shared`` bytes or more. A null html is empty. Rows
+    without an id are stored as responses without a number."""
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select("page_id", "url", payload.alias("payload")).withColumns({"payload_bytes": F.octet_length("payload").cast("long"), "digest": F.sha1("payload")})
     shared = rows.filter(F.col("payload_bytes") >= least_shared).groupBy("digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).filter("n > 1").drop("n")
@@ -43,7 +44,7 @@ def record(page_id: int, url: str | None, payload: bytes, size: int, digest: str
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n".encode()
     block = http if refers_to is not None else http + payload
     named = base64.b32encode(bytes.fromhex(digest)).decode()
-    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {RECORD_ID.format(page_id)}", f"WARC-Date: {date}"]
+    lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {RECORD_ID.format('' if page_id is None else page_id)}", f"WARC-Date: {date}"]
     if url is not None:
         lines.append("WARC-Target-URI: " + "".join(c if c > " " else f"%{ord(c):02X}" for c in url))
     if refers_to is not None:
@@ -110,12 +111,12 @@ def parse_record(data: bytes) -> dict:
     head, _, block = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     http, _, payload = block[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+    pages = {name: fields.get(name, "").removeprefix("<urn:page:").removesuffix(">") for name in ("WARC-Record-ID", "WARC-Refers-To")}
     response = fields["WARC-Type"] == "response"
     return {
-        "page_id": page("WARC-Record-ID"),
+        "page_id": int(pages["WARC-Record-ID"]) if pages["WARC-Record-ID"] else None,
         "record_type": fields["WARC-Type"],
-        "refers_to": page("WARC-Refers-To"),
+        "refers_to": int(pages["WARC-Refers-To"]) if pages["WARC-Refers-To"] else None,
         "payload_digest": base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
         "payload_bytes": len(payload) if response else int(http.rpartition(b"Content-Length: ")[2]),
         "payload": payload if response else None,
