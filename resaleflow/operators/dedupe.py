@@ -72,14 +72,19 @@ def best_per_key(df: DataFrame, keys: list[str], order: list[By]) -> DataFrame:
 
 
 def expand_copies(df: DataFrame, copies: str = COPIES, chunk: int = EXPANSION_CHUNK) -> DataFrame:
-    """One row per copy of each counted row, generated in bounded chunks."""
+    """One row per copy of each counted row.
+
+    A row with more than ``chunk`` copies is cut into chunks first, which are
+    spread over tasks while they still are one row each.
+    """
     n = F.col(copies)
-    k = F.col("_chunk")
-    chunked = df.where(n > 0).withColumn(
+    many = df.where(n > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
-    size = F.least(F.lit(chunk).cast("long"), n - k * chunk)
-    return (chunked.withColumn("_one", F.explode(F.sequence(F.lit(1), size.cast("int"))))
-            .drop("_chunk", "_one", copies))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunks = (many.repartition(parts, *many.columns)
+              .withColumn(copies, F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)).drop("_chunk"))
+    return (df.where((n > 0) & (n <= chunk)).unionByName(chunks)
+            .withColumn("_one", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_one", copies))
 
 
 def keep_best(df: DataFrame, keys: list[str], order: list[By], reason: str,
@@ -89,23 +94,20 @@ def keep_best(df: DataFrame, keys: list[str], order: list[By], reason: str,
     ``reason``, even when it ties. Kept plus failed equals the input as bags.
 
     When ``stored_input`` says the input is a stored table, reading it twice
-    is cheaper than an extra shuffle: the winners come straight from it and
-    the losers are its bag difference with them (``exceptAll``, which also
-    combines copies map-side). Otherwise the input is evaluated once, as
-    counted rows, and both sides derive from those. ``materialize`` may
+    is cheaper than an extra shuffle, so both sides start from its rows.
+    Otherwise the input is evaluated once, as counted rows, and both sides
+    derive from those. ``materialize`` may
     store the kept rows (stored input) or the counted rows (otherwise).
     ``distinct_input`` says no two input rows are identical, so every row
     counts once and the counting aggregate is skipped.
     """
-    if stored_input:
-        kept = best_per_key(df, keys, order)
-        if materialize is not None:
-            kept = materialize(kept)
-        return Split(kept, df.exceptAll(kept).withColumn(FAIL_REASON, F.lit(reason)))
-    counted = df.withColumn(COPIES, F.lit(1).cast("long")) if distinct_input else count_copies(df)
-    if materialize is not None:
+    single = stored_input or distinct_input
+    counted = df.withColumn(COPIES, F.lit(1).cast("long")) if single else count_copies(df)
+    if materialize is not None and not stored_input:
         counted = materialize(counted)
     kept = best_per_key(counted, keys, order)
+    if materialize is not None and stored_input:
+        kept = materialize(kept)
     # Counted rows minus one copy of each winner, as a signed sum per row.
     signed = counted.unionByName(kept.withColumn(COPIES, F.lit(-1).cast("long")))
     losers = signed.groupBy(*df.columns).agg(F.sum(COPIES).alias(COPIES))

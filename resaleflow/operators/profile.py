@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from resaleflow.session import checkpoint_root
+
 FIRST_VALUES = 20
 
 
@@ -76,18 +78,51 @@ def _numeric_value(df: DataFrame, c: str) -> Column:
     return F.col(c).cast("double")
 
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+
+
+def exact_quartiles(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``column_name`` and its exact quartiles, interpolated linearly between
+    ranks; columns without values are left out.
+
+    Values are counted, then sorted by range over all tasks. Running totals
+    within a range, plus those of the ranges before it, give each value its
+    ranks, so no task holds all values of a column.
+    """
+    checkpoint_root(df.sparkSession)
+    cells = df.select(_rows_of([F.struct(F.lit(c).alias("column_name"), _numeric_value(df, c).alias("value")) for c in columns]))
+    counted = cells.select("x.*").where("value is not null").groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    ranged = counted.repartitionByRange("column_name", "value").withColumn("range", F.spark_partition_id()).checkpoint()
+    column = Window.partitionBy("column_name")
+    before = F.sum("n").over(column.orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    # One row per column and range.
+    ranges = ranged.groupBy("column_name", "range").agg(F.sum("n").alias("n")).select(
+        "column_name", "range", F.coalesce(before, F.lit(0)).alias("before"), F.sum("n").over(column).alias("total"))
+    within = F.sum("n").over(Window.partitionBy("column_name", "range").orderBy("value"))
+    ranked = ranged.join(F.broadcast(ranges), ["column_name", "range"]).withColumn("end", F.col("before") + within)
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((rank >= F.col("end") - F.col("n")) & (rank < F.col("end")), F.col("value")))
+
+    rank = {name: (F.col("total") - 1) * F.lit(q) for name, q in QUARTILES.items()}
+    found = ranked.groupBy("column_name", "total").agg(
+        *(value_at(F.floor(r)).alias(f"{name}_low") for name, r in rank.items()),
+        *(value_at(F.ceil(r)).alias(f"{name}_high") for name, r in rank.items()))
+    between = {name: F.col(f"{name}_low") + (r - F.floor(r)) * (F.col(f"{name}_high") - F.col(f"{name}_low")) for name, r in rank.items()}
+    return found.select("column_name", *(value.alias(name) for name, value in between.items()))
+
+
 def profile_numeric(df: DataFrame, columns: list[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per column.
 
     Dates are profiled as days since 1970-01-01, without a deviation. Exact
-    quartiles interpolate linearly between ranks; the approximate ones use
-    a quantile sketch that bounds the rank error by ``1 / accuracy``.
+    quartiles read ``df`` a second time; the approximate ones use a quantile
+    sketch that bounds the rank error by ``1 / accuracy``.
     """
     aggs = []
     for i, c in enumerate(columns):
         v = _numeric_value(df, c)
-        q = (F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))) if exact
-             else F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy))
+        q = F.lit(None).cast("array<double>") if exact else F.percentile_approx(v, list(QUARTILES.values()), accuracy)
         std = F.lit(None).cast("double") if isinstance(df.schema[c].dataType, T.DateType) else F.stddev_samp(v)
         aggs += [
             F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"), std.alias(f"s{i}"),
@@ -108,7 +143,11 @@ def profile_numeric(df: DataFrame, columns: list[str], exact: bool = True, accur
         )
         for i, c in enumerate(columns)
     ]
-    return wide.select(_rows_of(structs)).select("x.*")
+    profiles = wide.select(_rows_of(structs)).select("x.*")
+    if not exact:
+        return profiles
+    found = exact_quartiles(df, columns)
+    return profiles.drop(*QUARTILES).join(found, "column_name", "left").select(*profiles.columns)
 
 
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:

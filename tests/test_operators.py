@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from resaleflow.operators.dedupe import By, keep_best
 from resaleflow.operators.outliers import price_anomalies
-from resaleflow.operators.profile import profile_categories, profile_duplicates, profile_numeric
+from resaleflow.operators.profile import (
+    distinct_counts_approx, profile_categories, profile_duplicates, profile_numeric, profile_report, profile_types,
+)
 from resaleflow.operators.rules import split_by_rules
 from resaleflow.plans import preset as P
 from resaleflow.operators.ordering import number_rows
@@ -95,6 +97,35 @@ def test_exact_quartiles_interpolate(spark):
     assert r["count"] == 5 and r["mean"] == 4.0
 
 
+def test_quartiles_of_repeated_and_missing_values(spark):
+    rows = [(7.0, None)] * 900 + [(float(v), None) for v in range(100, 400)] + [(None, None)]
+    df = spark.createDataFrame(rows, "v double, w double").repartition(5)
+    exact = {r["column_name"]: r for r in profile_numeric(df, ["v", "w"]).collect()}
+    assert (exact["v"]["p25"], exact["v"]["p50"], exact["v"]["p75"]) == (7.0, 7.0, 7.0 + 0.25 * 93)
+    assert exact["w"]["count"] == 0 and exact["w"]["p50"] is None
+    rough = {r["column_name"]: r for r in profile_numeric(df, ["v", "w"], exact=False).collect()}
+    assert rough["v"]["p50"] == 7.0 and rough["v"]["p75"] in (7.0, 100.0)
+
+
+def test_copies_of_one_row_are_spread_over_tasks(spark):
+    df = spark.range(40_000).select(F.lit("k").alias("key"), F.lit(5.0).alias("resale_price"))
+    for stored in (False, True):
+        failed = keep_best(df, ["key"], [By("resale_price", descending=True)], "dup", stored_input=stored).failed
+        per_task = [r["count"] for r in failed.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(per_task) == 39_999 and len(per_task) > 1
+
+
+def test_report_names_types_counts_and_first_values(spark):
+    df = spark.createDataFrame([("b", 1), ("a", None), ("b", 1)], "x string, n int")
+    assert [tuple(r) for r in profile_types(df).collect()] == [("x", "string", 1), ("n", "int", 2)]
+    found = {(r[0], r[1]): next((v for v in r[2:] if v is not None), None) for r in profile_report(df).collect()}
+    assert found == {
+        ("*", "rows"): 3, ("*", "columns"): 2, ("*", "duplicate_rows"): 1, ("x", "type"): "string", ("n", "type"): "int",
+        ("x", "nulls"): 0, ("n", "nulls"): 1, ("x", "distinct_values"): 2, ("x", "first_values"): ["a", "b"],
+    }
+    assert {tuple(r) for r in distinct_counts_approx(df).collect()} == {("x", 2), ("n", 1)}
+
+
 def test_number_rows_is_a_dense_order(spark):
     df = spark.range(0, 1000).select((F.col("id") % 37).alias("k"), F.col("id"))
     out = number_rows(df, [F.col("k").asc(), F.col("id").asc()], partitions=7).collect()
