@@ -2,14 +2,15 @@
 runs (ingest, clean, transform) linked only by their written tables.
 
 Outputs are dataset folders under a caller-given root. Frames that several
-outputs share are written once as parquet work tables under the run's own
-``_work`` folder and read back, which both avoids recomputing them and cuts
+outputs share are written once as parquet work tables under a new
+``_work-...`` folder and read back, which both avoids recomputing them and cuts
 their lineage, so a lost executor only recomputes from the last work table.
 The work folder is removed when the job ends.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -65,23 +66,23 @@ def price_order() -> list:
 
 
 class WorkTables:
-    """Parquet work tables under one folder, removed together at the end."""
+    """Parquet work tables in a new folder below ``root``, removed together at
+    the end."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = f"{root.rstrip('/')}/_work-{uuid.uuid4().hex[:12]}"
         self.made = False
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         self.made = True
         return self.spark.read.parquet(path)
 
     def remove(self) -> None:
         if self.made:
-            fs, jpath, _ = io._fs(self.spark, self.folder)
-            fs.delete(jpath, True)
+            io.remove(self.spark, self.folder)
 
 
 def stage_summary(combined: DataFrame, failures: dict[str, DataFrame]) -> DataFrame:
@@ -128,14 +129,15 @@ class RunOutputs:
         return f"{self.root.rstrip('/')}/{name}"
 
 
-def run_full(spark: SparkSession, table_dir: str, out_root: str, fmt: str = "parquet") -> RunOutputs:
+def run_full(spark: SparkSession, table_dir: str, out_root: str, fmt: str = "parquet", strict: bool = False) -> RunOutputs:
     """The whole default job: combine, profile, validate, clean, lease, dedupe,
     anomalies, identifiers, identifier dedupe and hashing; write the ten
-    outputs, the profile and the stage summary, replacing earlier ones."""
+    outputs, the profile and the stage summary, replacing earlier ones. With
+    ``strict`` a month text that does not parse ends the job."""
     out = RunOutputs(out_root, fmt)
-    work = WorkTables(spark, out.path("_work"))
+    work = WorkTables(spark, out_root)
     try:
-        combined = work.keep("combined", tables.combined(spark, table_dir))
+        combined = work.keep("combined", tables.combined(spark, table_dir, strict))
         io.write_table(combined, out.path("combined"), fmt)
         io.write_table(profile_report(combined), out.path("profile"), "parquet")
 
@@ -273,11 +275,12 @@ def stage_paths(spark: SparkSession, root: str, stage: str) -> dict[str, str]:
     return {r["output"]: r["path"] for r in spark.read.parquet(latest).collect()}
 
 
-def run_ingest(spark: SparkSession, table_dir: str, root: str, fmt: str = "parquet") -> dict[str, str]:
+def run_ingest(spark: SparkSession, table_dir: str, root: str, fmt: str = "parquet", strict: bool = False) -> dict[str, str]:
     """Combine the listed extracts, write the combined table and the ingest
-    report (rows each cutoff removed, shape and month span)."""
+    report (rows each cutoff removed, shape and month span). With ``strict`` a
+    month text that does not parse ends the job."""
     srcs = tables.sources(spark, table_dir)
-    combined = tables.combined(spark, table_dir)
+    combined = tables.combined(spark, table_dir, strict)
     paths = {"combined": io.write_version(combined, root, "combined", fmt)}
     reloaded = io.read_table(spark, paths["combined"], COMBINED_SCHEMA, fmt)
     cut = X.source_row_counts(spark, srcs, P.PERIOD).select("source_table", "cutoff_dropped")
@@ -296,7 +299,7 @@ def run_clean_staged(spark: SparkSession, root: str, fmt: str = "parquet") -> di
     order; write the cleaned table and the four reject tables."""
     combined_path = stage_paths(spark, root, "ingest")["combined"]
     combined = io.read_table(spark, combined_path, COMBINED_SCHEMA, fmt)
-    work = WorkTables(spark, f"{root}/_work/clean")
+    work = WorkTables(spark, root)
     try:
         paths = {"profile": io.write_version(profile_report(combined), root, "profile", "parquet")}
         run = StagedRun(combined, keep=work.keep)
@@ -314,7 +317,7 @@ def run_transform_staged(spark: SparkSession, root: str, fmt: str = "parquet") -
     """Reload the newest cleaned table, derive and dedupe identifiers, and
     write the transformed, hashed and identifier reject tables."""
     cleaned = io.read_table(spark, stage_paths(spark, root, "clean")["cleaned"], CLEANED_SCHEMA, fmt)
-    work = WorkTables(spark, f"{root}/_work/transform")
+    work = WorkTables(spark, root)
     try:
         run = StagedRun(cleaned, cleaned=cleaned, keep=work.keep)
         paths = {

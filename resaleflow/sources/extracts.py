@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from resaleflow.functions.dates import in_period, is_month_text, month_start, parse_month
 from resaleflow.functions.text import MISSING_TOKENS, null_tokens
+from resaleflow.sources.stage_io import path_exists
 
 MONTH = "month"
 SOURCE_TABLE = "source_table"
@@ -56,13 +57,14 @@ class Source:
         return month_start(self.filter_from) if self.filter_from else None
 
 
-def table_path(table_dir: str, name: str) -> str:
-    """Location of a named table inside a directory of parquet tables."""
-    return f"{table_dir.rstrip('/')}/{name}.parquet"
+def table_path(table_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of a named table inside a directory of tables."""
+    return f"{table_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def read_manifest(spark: SparkSession, table_dir: str, table: str = "resale_manifest") -> list[Source]:
-    """The manifest's extracts in reading order.
+    """The manifest's extracts in reading order. An extract is read from
+    ``<name>.parquet``, or from ``<name>.csv`` where only that exists.
 
     The manifest is configuration: a handful of rows naming the sources, so
     it is brought to the driver to plan one scan per extract.
@@ -73,16 +75,19 @@ def read_manifest(spark: SparkSession, table_dir: str, table: str = "resale_mani
         .orderBy("position")
         .collect()
     )
-    return [
-        Source(
+    found = []
+    for r in rows:
+        path, csv = (table_path(table_dir, r["source_table"], fmt) for fmt in ("parquet", "csv"))
+        is_csv = not path_exists(spark, path) and path_exists(spark, csv)
+        found.append(Source(
             name=r["source_table"],
-            path=table_path(table_dir, r["source_table"]),
+            path=csv if is_csv else path,
             position=int(r["position"]),
             date_col=r["date_col"] or MONTH,
             filter_from=r["filter_from"],
-        )
-        for r in rows
-    ]
+            fmt="csv" if is_csv else "parquet",
+        ))
+    return found
 
 
 def extract_columns(spark: SparkSession, source: Source) -> list[str]:

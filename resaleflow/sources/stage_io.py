@@ -73,6 +73,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    fs, jpath, _ = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished and committed."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
