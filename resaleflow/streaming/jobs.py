@@ -10,8 +10,7 @@ its last committed micro-batch ended: nothing is lost or written twice.
 * row rules write the passed rows and the two reject tables from one
   ``foreachBatch``; each micro-batch replaces its own folder, so a batch that
   is run again after a stop overwrites what it wrote before;
-* best per key keeps the top row of each business key in the streaming state
-  store and upserts changed keys into a keyed table.
+* best per key merges each micro-batch into a new version of a keyed table.
 """
 
 from __future__ import annotations
@@ -24,15 +23,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from resaleflow.functions.dates import in_period
 from resaleflow.operators.clean import clean_records, string_columns
+from resaleflow.operators.dedupe import By, best_per_key
 from resaleflow.operators.derive import lease_terms
 from resaleflow.operators.rules import split_by_rules
 from resaleflow.plans import preset as P
 from resaleflow.plans import tables
+from resaleflow.plans.jobs import CLEANED_SCHEMA
 from resaleflow.session import run_folder
 from resaleflow.sources import extracts as X
 from resaleflow.sources import stage_io as io
 
 BATCH = "batch_id"
+BEST = "best"
 
 
 def stream_extract(spark: SparkSession, source: X.Source, max_files: int | None = None) -> DataFrame:
@@ -117,45 +119,39 @@ def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     return spark.read.parquet(path).select(*columns)
 
 
-def _best_state(passed: DataFrame) -> DataFrame:
-    keys = [c for c in P.CLEANED_COLUMNS if c != P.PRICE]
-    # A non-null price beats a null one; then the higher price wins. Equal
-    # prices leave the held row unchanged.
-    best = F.max(F.struct(F.col(P.PRICE).isNotNull().alias("has_price"), F.col(P.PRICE).alias("price")))
-    return passed.groupBy(*keys).agg(best.alias("_best"))
-
-
 def run_streaming_best(spark: SparkSession, table_dir: str, out: str, checkpoint: str,
                        max_files: int | None = None) -> str:
     """Keep the highest-priced row per business key as rows arrive.
 
-    The streaming state store holds the best price of every key seen so
-    far; each micro-batch emits the keys whose best changed, and those rows
-    are upserted into the keyed table at ``out``.
+    Each micro-batch is merged with the newest version of the keyed table at
+    ``out`` into a new version. Merging a batch a second time changes nothing,
+    so a batch that is run again after a stop does no harm. Of the versions
+    that this run writes, the last two stay.
     """
-    stream = combined_stream(spark, tables.sources(spark, table_dir), max_files)
-    passed = row_rule_outputs(stream)["passed"]
-    state = _best_state(passed)
+    keys = [c for c in P.CLEANED_COLUMNS if c != P.PRICE]
+    written: list[str] = []
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.select(*[c for c in changed.columns if c != "_best"],
-                              F.col("_best.price").alias(P.PRICE), F.col("_best.has_price").alias("_has"))
-        rows.write.mode("overwrite").parquet(f"{out}/{BATCH}={batch_id}")
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = row_rule_outputs(batch)["passed"].select(*P.CLEANED_COLUMNS)
+        held = read_best_table(batch.sparkSession, out)
+        best = best_per_key(held.unionByName(rows), keys, [By(P.PRICE, descending=True)])
+        written.append(io.write_version(best, out, BEST))
+        if len(written) > 2:
+            io.remove(spark, written.pop(0))
 
-    query = (state.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    stream = combined_stream(spark, tables.sources(spark, table_dir), max_files)
+    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
     _finish(query)
     return out
 
 
 def read_best_table(spark: SparkSession, path: str) -> DataFrame:
-    """The keyed table: for each key its latest upserted row. Upserts only
-    ever raise a key's price, so the latest row is the one with the top
-    (has_price, price) pair, found by a map-side-combining aggregate."""
-    keys = [c for c in P.CLEANED_COLUMNS if c != P.PRICE]
-    log = spark.read.parquet(path)
-    best = log.groupBy(*keys).agg(F.max(F.struct("_has", P.PRICE)).alias("_b"))
-    return best.select(*[F.col(f"_b.{P.PRICE}").alias(c) if c == P.PRICE else F.col(c) for c in P.CLEANED_COLUMNS])
+    """The newest complete version of the keyed table; empty before the first."""
+    newest = io.latest_committed_version(spark, path, BEST)
+    if newest is None:
+        return spark.createDataFrame([], CLEANED_SCHEMA)
+    return io.read_table(spark, newest, CLEANED_SCHEMA)
 
 
 def _folders(spark: SparkSession, label: str) -> tuple[str, str]:
