@@ -11,8 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from resaleflow.functions.text import normalize_text
+
 LEASE_YEARS = 99
 
+# A lease in words once its text is trimmed and upper-cased: '61',
+# '61 YEARS' or '61 YEARS 4 MONTHS'.
+LEASE_PATTERN = r"^([0-9]+)(?: YEARS?(?: ([0-9]+) MONTHS?)?)?\z"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -45,3 +51,19 @@ def remaining_lease(month: str | Column, end_year: str | Column) -> Column:
         .when(days <= 0, F.lit("0 Years 0 Months"))
         .otherwise(text)
     )
+
+
+def _lease_part(text: str | Column, group: int) -> Column:
+    return F.nullif(F.regexp_extract(normalize_text(text), LEASE_PATTERN, group), F.lit("")).try_cast("long")
+
+
+def lease_years(text: str | Column) -> Column:
+    """The whole years that a lease text names; null for any other form."""
+    return _lease_part(text, 1)
+
+
+def lease_months(text: str | Column) -> Column:
+    """A lease text as months, 12 a year; null for any other form and for
+    numbers too long to count."""
+    months = F.coalesce(_lease_part(text, 2), F.lit(0).cast("long"))
+    return F.try_add(F.try_multiply(lease_years(text), F.lit(12).cast("long")), months)

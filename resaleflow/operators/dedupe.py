@@ -71,20 +71,26 @@ def best_per_key(df: DataFrame, keys: list[str], order: list[By]) -> DataFrame:
     return df.groupBy(*keys).agg(F.min(rank).alias("_best")).select("_best._row.*")
 
 
-def expand_copies(df: DataFrame, copies: str = COPIES, chunk: int = EXPANSION_CHUNK) -> DataFrame:
-    """One row per copy of each counted row.
+def expand_copies(df: DataFrame, copies: str = COPIES, chunk: int = EXPANSION_CHUNK,
+                  number: str | None = None) -> DataFrame:
+    """One row per copy of each counted row, numbered from 1 in the column
+    ``number`` where one is named.
 
     A row with more than ``chunk`` copies is cut into chunks first, which are
     spread over tasks while they still are one row each.
     """
     n = F.col(copies)
+    first = F.col("_chunk") * chunk
     many = df.where(n > chunk).withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk).cast("long"))))
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (many.repartition(parts, *many.columns)
-              .withColumn(copies, F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)).drop("_chunk"))
-    return (df.where((n > 0) & (n <= chunk)).unionByName(chunks)
-            .withColumn("_one", F.explode(F.sequence(F.lit(1), n.cast("int")))).drop("_one", copies))
+              .withColumn(copies, F.least(F.lit(chunk).cast("long"), n - first)))
+    few = df.where((n > 0) & (n <= chunk)).withColumn("_chunk", F.lit(0).cast("long"))
+    each = few.unionByName(chunks).withColumn("_one", F.explode(F.sequence(F.lit(1), n.cast("int"))))
+    if number:
+        each = each.withColumn(number, first + F.col("_one"))
+    return each.drop("_one", "_chunk", copies)
 
 
 def keep_best(df: DataFrame, keys: list[str], order: list[By], reason: str,

@@ -28,9 +28,14 @@ def conform(df: DataFrame, tags: tuple[str, ...] = ()) -> DataFrame:
     return df.select(*standard, *extra, *tags)
 
 
+def combined_from(spark: SparkSession, extracts: list[X.Source], strict: bool = False) -> DataFrame:
+    """The combined table of the given extracts alone."""
+    return conform(X.combine_sources(spark, extracts, P.PERIOD, strict))
+
+
 def combined(spark: SparkSession, table_dir: str, strict: bool = False) -> DataFrame:
     """The combined table: cutoffs, stacking by name and the period filter."""
-    return conform(X.combine_sources(spark, sources(spark, table_dir), P.PERIOD, strict))
+    return combined_from(spark, sources(spark, table_dir), strict)
 
 
 def all_sources(spark: SparkSession, table_dir: str) -> DataFrame:

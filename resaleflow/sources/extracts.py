@@ -150,6 +150,17 @@ def clean_columns(columns: list[str], source: Source, strict: bool = False) -> l
     ]
 
 
+def stored_rows(spark: SparkSession, sources: list[Source]) -> DataFrame:
+    """Every row of every extract with its text exactly as stored, missing-value
+    tokens and unparsed months included, tagged with its extract."""
+    frames = []
+    for s in sources:
+        raw = scan_extract(spark, s)
+        cols = [F.col(c).alias(MONTH if c == s.date_col else c) for c in raw.columns if c == s.date_col or c != MONTH]
+        frames.append(raw.select(F.lit(s.name).alias(SOURCE_TABLE), *cols))
+    return stack(frames)
+
+
 def apply_cutoff(df: DataFrame, source: Source) -> DataFrame:
     """Keep rows at or after the extract's lower month bound, if it has one."""
     if source.cutoff is None:
