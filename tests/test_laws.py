@@ -14,6 +14,7 @@ from resaleflow.operators.dedupe import By, keep_best
 from resaleflow.plans import queries as Q
 from resaleflow.plans import tables
 from resaleflow.plans.default_order import DefaultRun
+from resaleflow.session import stored
 
 
 @pytest.fixture(scope="module")
@@ -29,7 +30,7 @@ def _bag_sum(*frames):
 
 
 def test_splits_partition_their_input(spark, odd_dir):
-    run = DefaultRun(tables.combined(spark, odd_dir))
+    run = DefaultRun(tables.combined(spark, odd_dir), keep=stored(spark))
     v = run.validation
     assert bag(run.combined.collect()) == _bag_sum(v.passed, v.failed.drop("fail_reason"))
     d = run.duplicates
@@ -43,7 +44,7 @@ def test_every_combined_row_has_one_fate(spark, odd_dir):
     combined = Q.combine_sources(spark, odd_dir)
     assert outcomes.count() == combined.count()
     counts = Counter(r["outcome"] for r in outcomes.select("outcome").collect())
-    run = DefaultRun(tables.combined(spark, odd_dir))
+    run = DefaultRun(tables.combined(spark, odd_dir), keep=stored(spark))
     assert counts["kept"] == run.transformed.count()
     assert counts["duplicate_key_lower_price"] == run.duplicates.failed.count()
     assert counts["anomalous_price"] == run.anomalies.failed.count()
@@ -51,7 +52,7 @@ def test_every_combined_row_has_one_fate(spark, odd_dir):
 
 
 def test_dedupe_and_normalise_are_idempotent(spark, odd_dir):
-    run = DefaultRun(tables.combined(spark, odd_dir))
+    run = DefaultRun(tables.combined(spark, odd_dir), keep=stored(spark))
     kept = run.duplicates.passed
     keys = run.business_keys(kept)
     assert keep_best(kept, keys, [By("resale_price", descending=True)], "x").failed.count() == 0
@@ -61,8 +62,8 @@ def test_dedupe_and_normalise_are_idempotent(spark, odd_dir):
 
 def test_results_do_not_depend_on_partitioning(spark, odd_dir):
     combined = tables.combined(spark, odd_dir)
-    a = DefaultRun(combined).transformed
-    b = DefaultRun(combined.repartition(13)).transformed
+    a = DefaultRun(combined, keep=stored(spark)).transformed
+    b = DefaultRun(combined.repartition(13), keep=stored(spark)).transformed
     assert bag(a.collect()) == bag(b.collect())
 
 
