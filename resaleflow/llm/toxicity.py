@@ -1,19 +1,20 @@
 """Toxicity by the nearest labelled examples.
 
-Texts are TF-IDF vectors over word stems that occur more in toxic examples,
-plus one constant term that grows with the text's length, so a text with weak
-signs lies near clean examples. The nearest examples by exact cosine come from
-an inverted index whose postings are cut into blocks of examples: a block is
-scored only while the sum of its largest weights could still beat the
-neighbours found. Neighbours vote by distance and serve as evidence. As
-examples keep the share of toxic documents, the vote is a probability.
+Texts are TF-IDF vectors over all words of the examples and the words' stems.
+Each weight also grows with how surely a term tells toxic examples from
+others, so that neighbours agree in tone and not just in topic. The nearest
+examples by exact cosine come from an inverted index that is cut into blocks
+of examples: a block is scored only while the sum of its largest weights could
+still beat the neighbours found. Neighbours vote by distance and serve as
+evidence. As examples keep the share of toxic documents, the vote is a
+probability.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from math import log
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,97 +26,125 @@ from resaleflow.llm.labelled import training_documents
 
 WORD = re.compile(r"\w+")
 SHORT_STEM, LONG_STEM = 4, 6
-# Weight of the constant term, and examples in a block of the index.
-CONSTANT = 2.0
-BLOCK = 256
-# Answers that a worker remembers; many texts have the same vector.
-REMEMBERED = 100_000
+# Examples in a block of the index, and texts that are compared at a time.
+BLOCK, TOGETHER = 256, 64
+# Terms in more than one of so many examples are stored for every example.
+COMMON = 20
+# More than the rounding error of a cosine.
+ROUNDING = 1e-5
 
 
-def stems(word: str) -> set[str]:
-    """A word cut to its first characters; a short word is its own stem."""
-    return {word[:SHORT_STEM], word[:LONG_STEM]}
+def terms_of(word: str) -> set[str]:
+    """A word and its first characters; a short word is its own stem."""
+    return {word[:SHORT_STEM], word[:LONG_STEM], word}
 
 
 class Vocabulary:
-    """Terms, the most telling first, and their inverse document frequency;
-    term 0 is the constant."""
+    """Terms and their weights."""
 
     def __init__(self, idf: dict[str, float]):
-        self.numbers = {term: n for n, term in enumerate(idf, 1)}
-        self.starts = {term[:SHORT_STEM] for term in idf}
-        self.idf = [0.0, *idf.values()]
+        self.numbers = {term: n for n, term in enumerate(idf)}
+        self.idf = np.array(list(idf.values()), float)
 
-    def key(self, text: str) -> tuple:
-        """What a vector is made of: the text's length on a coarse scale, and
-        the counts of its terms. Texts without terms have one key."""
-        found = WORD.findall(text.lower())
-        starts, numbers = self.starts, self.numbers
-        counts = Counter(numbers[s] for w in found if w[:SHORT_STEM] in starts for s in stems(w) if s in numbers)
-        return (round(4 * log(1 + len(found) / 100)), *sorted(counts.items())) if counts else (0,)
+    def key(self, text: str) -> bytes:
+        """What a vector is made of: the numbers and counts of its terms."""
+        numbers, counts = self.numbers, {}
+        for word, n in Counter(WORD.findall(text.lower())).items():
+            for term in terms_of(word):
+                if (number := numbers.get(term)) is not None:
+                    counts[number] = counts.get(number, 0) + n
+        return np.array(sorted(counts.items()), np.int32).tobytes()
 
-    def vector(self, key: tuple) -> tuple[np.ndarray, np.ndarray]:
-        """Term numbers and weights, of length one."""
-        length, *counts = key
-        weights = np.array([CONSTANT * (1 + length / 4), *((1 + log(n)) * self.idf[t] for t, n in counts)])
-        return np.array([0, *(t for t, _ in counts)]), weights / np.linalg.norm(weights)
+    def vector(self, key: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Term numbers and weights, of length one unless there are none."""
+        terms, counts = np.frombuffer(key, np.int32).reshape(-1, 2).T
+        weights = (1 + np.log(counts)) * self.idf[terms]
+        return terms, weights / (np.linalg.norm(weights) or 1.0)
 
 
 class ExampleIndex:
     """Labelled examples by term. Examples with equal vectors are one entry
     that holds their number, their toxic share and their smallest id."""
 
-    def __init__(self, vocabulary: Vocabulary, examples: list[tuple[tuple, int, int]]):
+    def __init__(self, vocabulary: Vocabulary, examples: list[tuple[bytes, int, int]]):
         """``examples``: key, label and document id of each."""
-        merged: dict[tuple, list] = {}
+        merged: dict[bytes, list] = {}
         for key, label, doc_id in examples:
             entry = merged.setdefault(key, [0, 0, doc_id])
             entry[0] += 1
             entry[1] += label
             entry[2] = min(entry[2], doc_id)
-        # By terms, so that a block's examples are alike and its bounds tight.
-        keys = sorted(merged, key=lambda k: ([t for t, _ in k[1:]], k))
-        self.vocabulary, self.answers = vocabulary, {}
+
+        def heaviest(key: bytes) -> tuple[list[int], bytes]:
+            terms, weights = vocabulary.vector(key)
+            return terms[np.argsort(-weights, kind="stable")[:8]].tolist(), key
+
+        # By heaviest terms, so that a block's examples are alike and its bounds tight.
+        keys = sorted(merged, key=heaviest)
+        self.vocabulary = vocabulary
         self.number, self.toxic, self.doc_id = (np.array([merged[k][i] for k in keys], np.int64) for i in range(3))
-        self.blocks = -(-len(keys) // BLOCK)
-        self.largest = np.zeros((len(vocabulary.idf), self.blocks))
-        self.postings: dict[tuple[int, int], tuple[list[int], list[float]]] = {}
-        for at, key in enumerate(keys):
-            block, place = divmod(at, BLOCK)
-            for term, weight in zip(*vocabulary.vector(key), strict=True):
-                places, weights = self.postings.setdefault((int(term), block), ([], []))
-                places.append(place)
-                weights.append(weight)
-                self.largest[term, block] = max(self.largest[term, block], weight)
-        self.postings = {k: (np.array(p), np.array(w)) for k, (p, w) in self.postings.items()}
-
-    def nearest(self, key: tuple, k: int) -> list[tuple[float, int]]:
-        """(cosine, entry) of the ``k`` nearest entries, nearest first, ties
-        by entry."""
-        terms, weights = self.vocabulary.vector(key)
-        bounds = weights @ self.largest[terms]
-        query = list(zip(terms.tolist(), weights.tolist(), strict=True))
-        scores = np.full(len(self.number), -1.0)
-        best = np.full(k, -1.0)
-        for block in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[block] < best[0] - 1e-12:
-                break
-            part = scores[block * BLOCK : (block + 1) * BLOCK]
-            part[:] = 0.0
-            for term, weight in query:
-                if posting := self.postings.get((term, block)):
-                    part[posting[0]] += weight * posting[1]
-            best = np.sort(np.concatenate([best, part[part > best[0]]]))[-k:]
-        near = np.flatnonzero(scores >= max(best[0], 0.0))
-        return [(float(scores[e]), int(e)) for e in near[np.argsort(-scores[near], kind="stable")][:k]]
-
-    def judge(self, key: tuple, k: int, evidence: int = 3) -> tuple[float, list[int]]:
+        vectors = [vocabulary.vector(k) for k in keys]
+        terms = np.concatenate([np.zeros(0, np.int32), *(t for t, _ in vectors)])
+        weights = np.concatenate([np.zeros(0), *(w for _, w in vectors)]).astype(np.float32)
+        entries = np.repeat(np.arange(len(keys), dtype=np.int32), [len(t) for t, _ in vectors])
+        found_in = np.bincount(terms, minlength=len(vocabulary.idf))
+        common = np.flatnonzero(found_in * COMMON > len(keys))
+        self.row = np.full(len(found_in), -1, np.int32)
+        self.row[common] = np.arange(len(common))
+        blocks = -(-len(keys) // BLOCK)
+        self.common = np.zeros((blocks, len(common), BLOCK), np.float32)
+        often = self.row[terms] >= 0
+        self.common[entries[often] // BLOCK, self.row[terms[often]], entries[often] % BLOCK] = weights[often]
+        self.largest = self.common.max(2).T
+        order = np.argsort(terms[~often], kind="stable")
+        self.entries, self.weights = entries[~often][order], weights[~often][order]
+        self.sizes = np.where(self.row < 0, found_in, 0)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+
+    def nearest_of_each(self, keys: list[bytes], k: int) -> list[list[tuple[float, int]]]:
+        """For each key the (cosine, entry) of the ``k`` nearest entries,
+        nearest first, ties by entry."""
+        blocks, width = len(self.common), len(self.common) * BLOCK
+        vectors = [self.vocabulary.vector(key) for key in keys]
+        terms, weights = (np.concatenate([v[i] for v in vectors]) for i in range(2))
+        owner = np.repeat(np.arange(len(keys)), [len(t) for t, _ in vectors])
+        # The rare terms' postings, all at once.
+        sizes = self.sizes[terms]
+        at = np.arange(sizes.sum()) + np.repeat(self.starts[terms] - (np.cumsum(sizes) - sizes), sizes)
+        places = np.repeat(owner * width, sizes) + self.entries[at]
+        scores = np.bincount(places, weights=np.repeat(weights, sizes) * self.weights[at], minlength=len(keys) * width).astype(float)
+        scores = scores.reshape(len(keys), blocks, BLOCK)
+        often = self.row[terms] >= 0
+        query = np.zeros((len(keys), self.common.shape[1]), np.float32)
+        query[owner[often], self.row[terms[often]]] = weights[often]
+        bounds = scores.max(2) + query @ self.largest + ROUNDING
+        best = np.full((len(keys), k), -1.0)
+        scored = np.zeros((len(keys), blocks), bool)
+        for block in np.argsort(-bounds.sum(0), kind="stable").tolist():
+            open_ = np.flatnonzero(bounds[:, block] >= best[:, 0])
+            if not len(open_):
+                continue
+            scores[open_, block] += query[open_] @ self.common[block]
+            scored[open_, block] = True
+            used = min(BLOCK, len(self.number) - block * BLOCK)
+            reached = np.concatenate([best[open_], scores[open_, block, :used]], axis=1)
+            best[open_] = np.sort(np.partition(reached, -k, axis=1)[:, -k:], axis=1)
+        scores[~scored] = -1.0
+        found = []
+        for own, least in zip(scores.reshape(len(keys), width)[:, : len(self.number)], best[:, 0], strict=True):
+            near = np.flatnonzero(own >= max(least, 0.0))
+            found.append([(float(own[e]), int(e)) for e in near[np.argsort(-own[near], kind="stable")][:k]])
+        return found
+
+    def nearest(self, key: bytes, k: int) -> list[tuple[float, int]]:
+        return self.nearest_of_each([key], k)[0]
+
+    def vote(self, near: list[tuple[float, int]], k: int, evidence: int = 3) -> tuple[float, list[int]]:
         """The share of toxic votes among the ``k`` nearest examples, each
-        voting by its distance, and the ids of the nearest ones."""
-        if (known := self.answers.get(key)) is not None:
-            return known
+        voting by its distance, and the ids of the nearest ones. Examples that
+        share no term with the text have no vote."""
         votes = against = taken = 0.0
-        near = self.nearest(key, k)
+        near = [n for n in near if n[0] > 0]
         for cosine, entry in near:
             some = min(int(self.number[entry]), k - taken)
             weight = some / (1.02 - min(1.0, cosine))
@@ -124,56 +153,74 @@ class ExampleIndex:
             taken += some
             if taken >= k:
                 break
-        if len(self.answers) >= REMEMBERED:
-            self.answers.clear()
-        self.answers[key] = (against / votes if votes else 0.0, [int(self.doc_id[e]) for _, e in near[:evidence]])
-        return self.answers[key]
+        return against / votes if votes else 0.0, [int(self.doc_id[e]) for _, e in near[:evidence]]
+
+    def judge(self, texts: list[str], k: int) -> Iterator[tuple[float, list[int]]]:
+        """The vote on each text."""
+        for at in range(0, len(texts) if len(self.number) else 0, TOGETHER):
+            keys = [self.vocabulary.key(t) for t in texts[at : at + TOGETHER]]
+            yield from (self.vote(near, k) for near in self.nearest_of_each(keys, k))
+        if not len(self.number):
+            yield from ((0.0, []) for _ in texts)
 
 
 @F.arrow_udf(ArrayType(StringType()))
-def distinct_stems(texts: pa.Array) -> pa.Array:
-    return pa.array([list({s for w in set(WORD.findall((t.as_py() or "").lower())) for s in stems(w)}) for t in texts], pa.list_(pa.string()))
+def distinct_terms(texts: pa.Array) -> pa.Array:
+    return pa.array([list({s for w in set(WORD.findall((t.as_py() or "").lower())) for s in terms_of(w)}) for t in texts], pa.list_(pa.string()))
 
 
-def toxic_terms(examples: DataFrame, size: int) -> list[str]:
-    """The ``size`` stems that most tell toxic examples from others: number of
-    toxic examples with the stem, times the log ratio of its shares."""
+def telling_terms(examples: DataFrame) -> dict[str, float]:
+    """All terms of the examples, and how surely each tells toxic ones from
+    others: the squared log ratio of its shares over the ratio's variance."""
     toxic, clean = examples.agg(F.coalesce(F.sum("label"), F.lit(0)), F.coalesce(F.sum(1 - F.col("label")), F.lit(0))).first()
     counted = (
-        examples.select("label", F.explode(distinct_stems("text")).alias("term"))
+        examples.select("label", F.explode(distinct_terms("text")).alias("term"))
         .groupBy("term")
         .agg(F.sum("label").alias("a"), F.sum(1 - F.col("label")).alias("b"))
+        .toArrow()
+        .sort_by("term")
     )
-    gain = F.col("a") * F.ln(((F.col("a") + 0.5) / F.lit(toxic + 1.0)) / ((F.col("b") + 0.5) / F.lit(clean + 1.0)))
-    return [r["term"] for r in counted.filter((gain > 0) & (F.length("term") >= 3)).orderBy(gain.desc(), "term").limit(size).collect()]
-
-
-def document_frequencies(docs: DataFrame, terms: list[str]) -> tuple[dict[str, int], int]:
-    """Documents with each of the terms, and all documents."""
-    found = Vocabulary(dict.fromkeys(terms, 1.0))
-
-    @F.arrow_udf("array<int>")
-    def present(texts: pa.Array) -> pa.Array:
-        return pa.array([[0, *(t for t, _ in found.key(x.as_py() or "")[1:])] for x in texts], pa.list_(pa.int32()))
-
-    counts = dict(docs.select(F.explode(present("text")).alias("t")).groupBy("t").agg(F.count("*")).collect())
-    return {term: counts.get(n, 0) for term, n in found.numbers.items()}, counts.get(0, 0)
-
-
-def train(docs: DataFrame, labels: DataFrame, most_examples: int = 8000, terms: int = 64) -> ExampleIndex:
-    """Indexes at most ``most_examples`` labelled documents; the frequencies
-    of the ``terms`` terms are counted over all documents."""
+    a, b = (counted[c].to_numpy() + 0.5 for c in ("a", "b"))
+    ratio = np.log(a / (toxic + 1.0)) - np.log(b / (clean + 1.0))
+    return dict(zip(counted["term"].to_pylist(), (ratio**2 / (1 / a + 1 / b)).tolist(), strict=True))
+
+
+def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.ndarray, int]:
+    """Documents with each of the terms, and all documents. A task adds up its
+    own documents first."""
+    shared, size = docs.sparkSession.sparkContext.broadcast(vocabulary), len(vocabulary.idf)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size + 1, np.int64)
+        for batch in batches:
+            for text in batch["text"]:
+                totals[np.frombuffer(shared.value.key(text.as_py() or ""), np.int32)[::2]] += 1
+            totals[size] += batch.num_rows
+        used = np.flatnonzero(totals)
+        yield pa.record_batch({"term": used.astype(np.int32), "n": totals[used]})
+
+    summed = docs.select("text").mapInArrow(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(size + 1, np.int64)
+    counts[summed["term"].to_numpy()] = summed["n"].to_numpy()
+    return counts[:size], int(counts[size])
+
+
+def train(docs: DataFrame, labels: DataFrame, most_examples: int = 8000) -> ExampleIndex:
+    """Indexes at most ``most_examples`` labelled documents by all their
+    terms, whose frequencies are counted over all documents."""
     examples = training_documents(docs, labels, "toxic", most_examples)
-    frequencies, total = document_frequencies(docs, toxic_terms(examples, terms))
-    vocabulary = Vocabulary({t: log((total + 1) / (n + 1)) + 1 for t, n in frequencies.items()})
+    telling = telling_terms(examples)
+    vocabulary = Vocabulary(telling)
+    frequencies, total = document_frequencies(docs, vocabulary)
+    vocabulary.idf *= np.log((total + 1) / (frequencies + 1)) + 1
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("binary")
     def key(texts: pa.Array) -> pa.Array:
-        keys = (vocabulary.key(t.as_py() or "") for t in texts)
-        return pa.array([[k[0], *(x for pair in k[1:] for x in pair)] for k in keys], pa.list_(pa.int32()))
+        return pa.array([shared.value.key(t.as_py() or "") for t in texts], pa.binary())
 
-    rows = examples.select("doc_id", "label", key("text").alias("key")).collect()
-    return ExampleIndex(vocabulary, [((r["key"][0], *zip(r["key"][1::2], r["key"][2::2], strict=True)), r["label"], r["doc_id"]) for r in rows])
+    rows = examples.select("doc_id", "label", key("text").alias("key")).toArrow()
+    return ExampleIndex(vocabulary, list(zip(*(rows[c].to_pylist() for c in ("key", "label", "doc_id")), strict=True)))
 
 
 def scorer(spark: SparkSession, index: ExampleIndex, neighbours: int = 15):
@@ -186,7 +233,7 @@ def scorer(spark: SparkSession, index: ExampleIndex, neighbours: int = 15):
     @F.arrow_udf("struct<score:double,evidence:array<bigint>>")
     def judge(texts: pa.Array) -> pa.Array:
         own = shared.value
-        found = [own.judge(own.vocabulary.key(t.as_py() or ""), neighbours) for t in texts]
+        found = own.judge([t.as_py() or "" for t in texts], neighbours)
         kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))])
         return pa.array([{"score": float(s), "evidence": e} for s, e in found], kind)
 

@@ -49,3 +49,17 @@ def test_neighbours_equal_brute_force():
     for text in texts[:60]:
         best = np.sort(examples @ dense(vocabulary.key(text)))[::-1][:15]
         assert np.allclose([c for c, _ in index.nearest(vocabulary.key(text), 15)], best)
+
+
+def test_every_telling_word_counts(spark):
+    # Made-up words: each of 150 marks two toxic texts, more than any short list of words would hold.
+    marks = [f"{a}{b}{c}zz" for a in "bcdfg" for b in "aeiou" for c in "klmnpr"]
+    texts = [f"the river of stone {m} and light" for m in marks for _ in range(2)] + [f"the river of stone and light house{i}" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") < 2 * len(marks)).cast("int").alias("toxic"))
+    index = toxicity.train(docs, labels)
+    learned = {m for m in marks if m in index.vocabulary.numbers}
+    assert len(learned) > 130
+    scores = [s for s, _ in index.judge([f"light and {m} of the river" for m in sorted(learned)] + ["light and house of the river"], 1)]
+    assert min(scores[:-1]) == 1.0
+    assert scores[-1] == 0.0
