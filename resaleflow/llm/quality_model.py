@@ -21,7 +21,8 @@ from pyspark.sql.types import ArrayType, FloatType
 from resaleflow.llm.labelled import training_documents
 
 PASSAGE_WORDS = 128
-MOST_PASSAGES = 64
+# Passages of one document to learn from, spread evenly over it.
+MOST_LEARNED = 64
 
 # Character classes counted in a passage.
 CLASSES = (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" ", b".,;:", b"!?", b"#*$%&@^~", b"|<>{}[]\\/=_+", b"\"'()-")
@@ -32,14 +33,13 @@ FEATURES = len(CLASSES) + 1 + 5
 
 
 def encode_passages(text: str) -> np.ndarray:
-    """A row of features for each passage. Passages have at least
-    PASSAGE_WORDS words and cover the whole text; longer texts have longer
-    passages, MOST_PASSAGES at most. A blank text is one passage of zeros."""
+    """A row of features for each passage. Passages cover the whole text and
+    have PASSAGE_WORDS words, the last one the rest, because word repetition
+    depends on their length. A blank text is one passage of zeros."""
     found = text.split()
-    size = max(PASSAGE_WORDS, -(-len(found) // MOST_PASSAGES))
-    rows = np.zeros((max(1, -(-len(found) // size)), FEATURES), np.float32)
-    for row, at in zip(rows, range(0, len(found), size), strict=False):
-        part = found[at : at + size]
+    rows = np.zeros((max(1, -(-len(found) // PASSAGE_WORDS)), FEATURES), np.float32)
+    for row, at in zip(rows, range(0, len(found), PASSAGE_WORDS), strict=False):
+        part = found[at : at + PASSAGE_WORDS]
         data = np.frombuffer(" ".join(part).encode("utf-8", "replace"), np.uint8)
         n = len(part)
         row[: len(CLASSES) + 1] = np.sqrt(np.bincount(_CLASS_OF[data], minlength=len(CLASSES) + 1) / len(data))
@@ -121,14 +121,19 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, units: int = 16, rounds: int
     return model
 
 
+def spread(rows: np.ndarray, most: int) -> np.ndarray:
+    """At most ``most`` of the rows, evenly spaced."""
+    return rows if len(rows) <= most else rows[np.linspace(0, len(rows) - 1, most).astype(int)]
+
+
 @F.arrow_udf(ArrayType(ArrayType(FloatType())))
 def passages(texts: pa.Array) -> pa.Array:
-    return pa.array([encode_passages(t.as_py() or "").tolist() for t in texts], pa.list_(pa.list_(pa.float32())))
+    return pa.array([spread(encode_passages(t.as_py() or ""), MOST_LEARNED).tolist() for t in texts], pa.list_(pa.list_(pa.float32())))
 
 
 def train(docs: DataFrame, labels: DataFrame, most_documents: int = 6000) -> AttentionModel:
     """Learns from at most ``most_documents`` labelled documents; a document
-    brings MOST_PASSAGES rows of FEATURES numbers at most to the driver."""
+    brings MOST_LEARNED rows of FEATURES numbers at most to the driver."""
     rows = training_documents(docs, labels, "quality", most_documents).select("doc_id", "label", passages("text").alias("rows")).orderBy("doc_id").toArrow()
     bags = [np.array(r, np.float32) for r in rows["rows"].to_pylist()]
     return fit(bags, np.array(rows["label"].to_pylist(), float))

@@ -63,3 +63,11 @@ def test_every_telling_word_counts(spark):
     scores = [s for s, _ in index.judge([f"light and {m} of the river" for m in sorted(learned)] + ["light and house of the river"], 1)]
     assert min(scores[:-1]) == 1.0
     assert scores[-1] == 0.0
+
+
+def test_passages_do_not_depend_on_the_length_of_the_text():
+    rng = random.Random(5)
+    words = [f"word{rng.randrange(3000)}" for _ in range(20_000)]
+    rows = quality_model.encode_passages(" ".join(words))
+    assert len(rows) == 157
+    assert np.array_equal(rows[:10], quality_model.encode_passages(" ".join(words[:1280])))
