@@ -5,7 +5,8 @@ keys and long hexadecimal strings. Besides, every long token that follows a
 sensitive word is compressed with Zstandard, primed with common identifiers
 and the text around it. An identifier or a word mostly repeats what is there
 and costs few bytes; a random string costs nearly its own length and is
-reported as ``novel``.
+reported as ``novel``. A key that is wrapped over several lines is reported
+line by line, down to its short last one.
 """
 
 from __future__ import annotations
@@ -26,6 +27,13 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 
 LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 SENSITIVE = re.compile(r"auth|bearer|credential|private|passphrase|pwd|key|secret|token|password|signature|session|cookie", re.ASCII | re.IGNORECASE)
+# What may stand between the lines of a wrapped key, in plain or quoted text.
+BREAK = r"""(?:\\[nr]|\s\+\s|[\s"'\\,>|#*])+"""
+BETWEEN = re.compile(BREAK)
+LAST_LINE = re.compile(BREAK + r"([A-Za-z0-9+/_=]{1,19})(?![A-Za-z0-9+/_=.-])")
+KEY_END = re.compile(BREAK + "-----END")
+LINE_END = re.compile(r"""["',]*[\x20\t]*(?:[\r\n\\]|\Z)""")
+PLAIN_WORD = re.compile("[A-Za-z]?[a-z]*|[0-9]+")
 # Words that code and configuration put next to or inside names.
 IDENTIFIERS = (
     "access account address admin application authorization backend base64 bearer bucket cache certificate client "
@@ -52,6 +60,16 @@ def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> floa
     return (len(press.compress(data)) - len(press.compress(b""))) / len(data)
 
 
+def last_line(text: str, end: int, wrapped: bool) -> tuple[int, int] | None:
+    """The short line after a secret that ends at ``end``, if it belongs to
+    it: the key's end mark follows, or lines of equal length came before and
+    it is neither a plain word nor a number."""
+    m = LAST_LINE.match(text, end)
+    if m and (KEY_END.match(text, m.end()) or (wrapped and LINE_END.match(text, m.end()) and not PLAIN_WORD.fullmatch(m[1]))):
+        return m.span(1)
+    return None
+
+
 def spans_of(text: str, context: int, least_novelty: float, identifiers: str) -> list[tuple[int, str, int, int]]:
     """(start, kind, end, start of the secret itself), in order."""
     found = []
@@ -62,16 +80,27 @@ def spans_of(text: str, context: int, least_novelty: float, identifiers: str) ->
         found += [(m.start(), 1, m.end(), m.start()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text)]
     known = sorted(found)
-    at = 0
+    # The end of the last secret, and the length of its last line.
+    at = reported = width = 0
     for m in LONG_TOKEN.finditer(text):
         start, end = m.span()
         while at < len(known) and known[at][2] <= start:
+            reported = max(reported, known[at][2])
             at += 1
-        if (at < len(known) and known[at][0] < end) or not SENSITIVE.search(text, max(0, start - 40), start):
+        follows = reported > 0 and BETWEEN.fullmatch(text, reported, start) is not None
+        if at < len(known) and known[at][0] < end:
+            reported, width = max(end, known[at][2]), known[at][2] - known[at][3]
+            continue
+        if not follows and not SENSITIVE.search(text, max(0, start - 40), start):
             continue
         around = (text[max(0, start - context) : start] + text[end : end + context]).replace(m[0], "")
         if novelty(m[0], around, identifiers) >= least_novelty:
             found.append((start, 3, end, start))
+            wrapped = follows and width == end - start
+            reported, width = end, end - start
+            while rest := last_line(text, reported, wrapped):
+                found.append((rest[0], 3, rest[1], rest[0]))
+                reported = rest[1]
     return [(start, KINDS[kind], end, secret) for start, kind, end, secret in sorted(found)]
 
 
