@@ -4,14 +4,17 @@ Known shapes are assignments to names such as password or token, cloud access
 keys and long hexadecimal strings. Besides, every long token that follows a
 sensitive word is compressed with Zstandard, primed with common identifiers
 and the text around it. An identifier or a word mostly repeats what is there
-and costs few bytes; a random string costs nearly its own length and is
-reported as ``novel``. A key that is wrapped over several lines is reported
+and costs few bytes; a string that costs nearly as much as random characters
+of its own encoding is reported as ``novel``. A key that is wrapped over several lines is reported
 line by line, down to its short last one.
 """
 
 from __future__ import annotations
 
+import random
 import re
+import string
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
@@ -51,13 +54,39 @@ IDENTIFIERS = (
 )
 
 
+# Encodings of random bytes, the narrowest first. All but the last need a
+# digit, as long words do not have one.
+ENCODINGS = (
+    string.digits + "abcdef",
+    string.digits + "ABCDEF",
+    string.digits + string.ascii_lowercase,
+    string.digits + string.ascii_uppercase,
+    string.digits + string.ascii_letters + "+/",
+)
+
+
+@lru_cache(1024)
+def random_like(encoding: str, length: int) -> str:
+    return "".join(random.Random(length).choices(encoding, k=length))
+
+
+def encoding_of(candidate: str) -> str:
+    """The narrowest encoding that has all characters of the candidate."""
+    used = set(candidate.rstrip("="))
+    if used.isdisjoint(string.digits):
+        return ENCODINGS[-1]
+    return next((e for e in ENCODINGS if used <= set(e)), ENCODINGS[-1])
+
+
 def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> float:
-    """Compressed bytes that the candidate adds, per byte of its own, when the
-    compressor knows the identifiers and the surrounding text."""
+    """Compressed bytes that the candidate adds, as a share of what random
+    characters of its encoding and length add, when the compressor knows the
+    identifiers and the surrounding text."""
     known = zstandard.ZstdCompressionDict((identifiers + around).encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     press = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
-    data = candidate.encode()
-    return (len(press.compress(data)) - len(press.compress(b""))) / len(data)
+    empty = len(press.compress(b""))
+    added, most = (len(press.compress(t.encode())) - empty for t in (candidate, random_like(encoding_of(candidate), len(candidate))))
+    return added / most
 
 
 def last_line(text: str, end: int, wrapped: bool) -> tuple[int, int] | None:
