@@ -1,12 +1,12 @@
-"""Named jobs over the stored tables ``documents``, ``benchmark``, ``labels``
-and ``pages``. Each takes a session and the folder of the tables."""
+"""Named jobs over the stored tables ``documents``, ``benchmark``, ``labels``,
+``pages`` and ``embeddings``. Each takes a session and the folder of the tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from resaleflow.llm import byte_bpe, decontaminate, quality_model, quality_rules, secret_scan, simhash, toxicity, url_filter, warc_bundles
+from resaleflow.llm import byte_bpe, collocations, decontaminate, hard_negatives, quality_model, quality_rules, secret_scan, sharding, simhash, toxicity, url_filter, warc_bundles
 from resaleflow.llm.labelled import held_out
 from resaleflow.session import run_folder
 
@@ -84,3 +84,38 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     judge = toxicity.scorer(spark, toxicity.train(docs, table(spark, folder, "labels")))
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), judge("text").alias("found"))
     return scored.select("doc_id", "held_out", "found.score", (F.col("found.score") >= LEAST_TOXICITY).cast("int").alias("predicted"), "found.evidence")
+
+
+def phrase_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that belong together most in each language of the documents."""
+    return collocations.best_of_each_language(collocations.collocations(table(spark, folder, "documents")), 2000)
+
+
+def contrast_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth vector, near vectors of its own label and the ones of
+    other labels that come close to them. Every seventh vector counts under the
+    next label, as mislabelled data would; components are taken in 256ths."""
+    rows = table(spark, folder, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))))
+    vectors = rows.select("vec_id", label.alias("label"), steps.alias("vector"))
+    return hard_negatives.mine(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def training_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
+    """All documents shuffled into shards of equal numbers of rows, and where
+    each one lies. Another number of shards cuts the order anew, so no row has
+    a place that would stay."""
+    target = run_folder(spark, "shards")
+    sharding.write_shuffled(table(spark, folder, "documents"), target)
+    text = F.coalesce("record.text", F.lit(""))
+    return sharding.read_shards(spark, target, shards).select(
+        "record.doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
