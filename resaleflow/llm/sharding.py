@@ -31,6 +31,12 @@ def write_shuffled(rows: DataFrame, folder: str, size_col: str = "text", bucket_
     whole = scattered.repartitionById(buckets, "bucket").groupBy("bucket").agg(F.collect_list("record").alias("records"))
     shuffled = whole.select("bucket", F.posexplode(F.shuffle("records", seed)).alias("place", "record"))
     shuffled.write.parquet(f"{folder}/rows")
+    # One row for each bucket, which stands for megabytes of text.
+    sizes = rows.sparkSession.read.parquet(f"{folder}/rows").groupBy("bucket").agg(F.count("*").alias("n"))
+    before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    starts = sizes.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"), F.sum("n").over(everything).alias("total"))
+    starts.write.parquet(f"{folder}/starts")
 
 
 def read_shards(spark: SparkSession, folder: str, shards: int) -> DataFrame:
@@ -38,11 +44,8 @@ def read_shards(spark: SparkSession, folder: str, shards: int) -> DataFrame:
     without gaps) and ``record``, the row as it was written. The numbers of
     rows in any two shards differ by one at most."""
     rows = spark.read.parquet(f"{folder}/rows")
-    # One row for each bucket, which stands for megabytes of text.
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"))
-    before = F.coalesce(F.sum("n").over(Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    everything = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    starts = sizes.select("bucket", before.alias("start"), F.sum("n").over(everything).alias("total"))
+    # The stored table tells Spark its size, by which Spark decides on a broadcast.
+    starts = spark.read.parquet(f"{folder}/starts")
     at = F.col("start") + F.col("place")
     placed = rows.join(starts, "bucket").withColumns({"at": at, "shard": F.expr(f"(start + place) * {shards} div total").cast("int")})
     first = F.expr(f"(shard * total + {shards - 1}) div {shards}")
