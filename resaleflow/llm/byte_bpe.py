@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, islice, pairwise
@@ -31,6 +32,22 @@ REMEMBERED_PIECES = 600_000
 LONG_TEXT = 1_000_000
 
 
+# A character that takes two words in UTF-16.
+RARE_CHARACTER = re.compile("[\U00010000-\U0010ffff]")
+
+
+def plain_pattern() -> re.Pattern:
+    """SPLIT_PATTERN for texts without rare characters. Python's own engine is
+    faster, but has no names for letters and numbers, so it gets their ranges."""
+    common = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+
+    def ranges(kind: str) -> str:
+        return "".join(f"{m[0][0]}-{m[0][-1]}" for m in regex.finditer(rf"{kind}+", common))
+
+    letter, number, space = (ranges(kind).replace("\\", r"\\") for kind in (r"\p{L}", r"\p{N}", r"\s"))
+    return re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{letter}]+| ?[{number}]+| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+")
+
+
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte: visible Latin-1
     characters for themselves, the others moved up past 255 in order."""
@@ -54,18 +71,22 @@ class Codec:
         ]
         self.encoder = Tokenizer(models.BPE({written[t]: r for t, r in ranks.items()}, merges))
         self.encoder.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.pattern = regex.compile(SPLIT_PATTERN)
+        self.pattern, self.plain_pattern = regex.compile(SPLIT_PATTERN), plain_pattern()
         self.token_bytes = {rank: token for token, rank in ranks.items()}
+        self.tokens = pa.array([self.token_bytes.get(rank) for rank in range(max(self.token_bytes) + 1)], pa.binary())
         self.pieces: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """Token ids of each text as packed 32-bit integers."""
         for group in self._groups(texts):
             if len(group[0]) > LONG_TEXT:
-                pieces = (m.group() for m in self.pattern.finditer(group[0]))
+                pieces = (m.group() for m in self._splitter(group[0]).finditer(group[0]))
                 yield b"".join(self._look_up([run])[0] for run in iter(lambda: list(islice(pieces, 65_536)), []))
             else:
-                yield from self._look_up([self.pattern.findall(text) for text in group])
+                yield from self._look_up([self._splitter(text).findall(text) for text in group])
+
+    def _splitter(self, text: str):
+        return self.pattern if not text.isascii() and RARE_CHARACTER.search(text) else self.plain_pattern
 
     @staticmethod
     def _groups(texts: list[str]) -> Iterator[list[str]]:
@@ -92,7 +113,7 @@ class Codec:
         return [b"".join(map(known.__getitem__, run)) for run in runs]
 
     def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, ids.tolist()))
+        return self.tokens.take(pa.array(ids)).buffers()[2].to_pybytes() if len(ids) else b""
 
 
 @lru_cache(maxsize=2)
