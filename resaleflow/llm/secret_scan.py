@@ -2,10 +2,11 @@
 
 Known shapes are assignments to names such as password or token, cloud access
 keys and long hexadecimal strings. Besides, every long token that follows a
-sensitive word is compressed with Zstandard, primed with common identifiers
-and the text around it. An identifier or a word mostly repeats what is there
-and costs few bytes; a string that costs nearly as much as random characters
-of its own encoding is reported as ``novel``. A key that is wrapped over several lines is reported
+sensitive word is compressed with Zstandard after the text around it. The
+compressor has a dictionary trained on names and paths of common identifiers,
+so it knows both the words and how often letters occur in them. A token that
+adds nearly as many bytes as random characters of its own encoding would is
+reported as ``novel``. A key that is wrapped over several lines is reported
 line by line, down to its short last one.
 """
 
@@ -28,8 +29,11 @@ ASSIGN_HINTS = ("passw", "secret", "token", "api_key", "apikey")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 
-LONG_TOKEN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-SENSITIVE = re.compile(r"auth|bearer|credential|private|passphrase|pwd|key|secret|token|password|signature|session|cookie", re.ASCII | re.IGNORECASE)
+SENSITIVE_WORDS = "authorization|auth|bearer|credential|private|passphrase|pwd|key|secret|token|password|signature|session|cookie"
+# As words of their own or parts of names such as apiKey, but not in turkey.
+SENSITIVE = re.compile(
+    rf"(?<![A-Za-z])(?:{SENSITIVE_WORDS})s?(?![a-z])|(?:{'|'.join(w.title() for w in SENSITIVE_WORDS.split('|'))})s?(?![a-z])|(?<![A-Z])(?:{SENSITIVE_WORDS.upper()})S?(?![A-Z])"
+)
 # What may stand between the lines of a wrapped key, in plain or quoted text.
 BREAK = r"""(?:\\[nr]|\s\+\s|[\s"'\\,>|#*])+"""
 BETWEEN = re.compile(BREAK)
@@ -41,8 +45,8 @@ PLAIN_WORD = re.compile("[A-Za-z]?[a-z]*|[0-9]+")
 IDENTIFIERS = (
     "access account address admin application authorization backend base64 bearer bucket cache certificate client "
     "cluster config configuration connection container content controller cookie credential credentials database default "
-    "deployment description development directory document domain download element encryption endpoint environment event "
-    "example exception execute export expires extension factory filename filter format function gateway generate handler "
+    "deployment description development directory disable document domain download element enable encryption endpoint environment event "
+    "example exception execute export experimental expires extension factory feature filename flag filter format function gateway generate handler "
     "header hostname identifier image import index initialize instance interface internal javascript language library listener "
     "location manager message metadata method middleware migration module namespace network notification number object option "
     "organization package parameter parent password pattern permission placeholder platform position prefix primary private "
@@ -66,8 +70,8 @@ ENCODINGS = (
 
 
 @lru_cache(1024)
-def random_like(encoding: str, length: int) -> str:
-    return "".join(random.Random(length).choices(encoding, k=length))
+def random_like(encoding: str, length: int, number: int) -> str:
+    return "".join(random.Random(3 * length + number).choices(encoding, k=length))
 
 
 def encoding_of(candidate: str) -> str:
@@ -78,15 +82,26 @@ def encoding_of(candidate: str) -> str:
     return next((e for e in ENCODINGS if used <= set(e)), ENCODINGS[-1])
 
 
+@lru_cache(4)
+def compressor(identifiers: str) -> zstandard.ZstdCompressor:
+    """A compressor that knows names, paths and phrases made of the identifiers."""
+    rng, words, samples = random.Random(1), identifiers.split(), []
+    for _ in range(500):
+        w = rng.choices(words, k=rng.randrange(2, 6))
+        title = [x.title() for x in w]
+        dated = [*w[:-1], str(rng.randrange(1990, 2040)), w[-1]]
+        samples += ["".join(title), w[0] + "".join(title[1:]), "_".join(w), "_".join(w).upper(), "_".join(reversed(w)).upper(), "-".join(w), "/" + "/".join(w), "".join(w), "/".join(dated)]
+    known = zstandard.train_dictionary(8192, [s.encode() for s in samples], level=19)
+    return zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
+
+
 def novelty(candidate: str, around: str, identifiers: str = IDENTIFIERS) -> float:
-    """Compressed bytes that the candidate adds, as a share of what random
-    characters of its encoding and length add, when the compressor knows the
-    identifiers and the surrounding text."""
-    known = zstandard.ZstdCompressionDict((identifiers + around).encode("utf-8", "replace"), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    press = zstandard.ZstdCompressor(level=19, dict_data=known, write_content_size=False, write_checksum=False, write_dict_id=False)
-    empty = len(press.compress(b""))
-    added, most = (len(press.compress(t.encode())) - empty for t in (candidate, random_like(encoding_of(candidate), len(candidate))))
-    return added / most
+    """Compressed bytes that the candidate adds to the surrounding text, as a
+    share of what random characters of its encoding and length add on average."""
+    press, encoding = compressor(identifiers), encoding_of(candidate)
+    others = [random_like(encoding, len(candidate), number) for number in range(3)]
+    alone, added, *most = (len(press.compress((around + t).encode("utf-8", "replace"))) for t in ("", candidate, *others))
+    return (added - alone) / max(1.0, sum(most) / len(most) - alone)
 
 
 def last_line(text: str, end: int, wrapped: bool) -> tuple[int, int] | None:
@@ -99,7 +114,12 @@ def last_line(text: str, end: int, wrapped: bool) -> tuple[int, int] | None:
     return None
 
 
-def spans_of(text: str, context: int, least_novelty: float, identifiers: str) -> list[tuple[int, str, int, int]]:
+@lru_cache(4)
+def long_token(shortest: int) -> re.Pattern:
+    return re.compile(rf"[A-Za-z0-9+/_=-]{{{shortest},}}")
+
+
+def spans_of(text: str, context: int, least_novelty: float, identifiers: str, shortest: int = 20) -> list[tuple[int, str, int, int]]:
     """(start, kind, end, start of the secret itself), in order."""
     found = []
     lower = text.lower()
@@ -111,7 +131,7 @@ def spans_of(text: str, context: int, least_novelty: float, identifiers: str) ->
     known = sorted(found)
     # The end of the last secret, and the length of its last line.
     at = reported = width = 0
-    for m in LONG_TOKEN.finditer(text):
+    for m in long_token(shortest).finditer(text):
         start, end = m.span()
         while at < len(known) and known[at][2] <= start:
             reported = max(reported, known[at][2])
@@ -127,26 +147,29 @@ def spans_of(text: str, context: int, least_novelty: float, identifiers: str) ->
             found.append((start, 3, end, start))
             wrapped = follows and width == end - start
             reported, width = end, end - start
-            while rest := last_line(text, reported, wrapped):
+            if rest := last_line(text, reported, wrapped):
                 found.append((rest[0], 3, rest[1], rest[0]))
-                reported = rest[1]
+                # The key ends here; what follows needs a sensitive word again.
+                reported = 0
     return [(start, KINDS[kind], end, secret) for start, kind, end, secret in sorted(found)]
 
 
-def secrets(context: int = 2000, least_novelty: float = 0.8, identifiers: str = IDENTIFIERS):
+def secrets(context: int = 500, least_novelty: float = 0.83, identifiers: str = IDENTIFIERS, shortest: int = 20):
     """A function from a text column to its secrets: an array of ``kind``,
     ``start``, ``end`` (after the last character) and ``secret_start``, where
     the secret itself begins, by start and then in the order of KINDS.
 
     ``context`` is the number of characters on either side that a candidate is
-    compared with. Null and empty texts have no secrets; texts of any length
-    are scanned whole.
+    compared with, and ``shortest`` the least length of a candidate: shorter
+    tokens are only found by their shape. Null and empty texts have no secrets,
+    and an empty table stays empty. Each row is judged alone, so repeated rows
+    get the same secrets. Texts of any length are scanned whole.
     """
 
     @F.arrow_udf("array<struct<start:int,kind:string,end:int,secret_start:int>>")
     def scan(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32()), ("secret_start", pa.int32())]))
-        rows = (spans_of(t.as_py() or "", context, least_novelty, identifiers) for t in texts)
+        rows = (spans_of(t.as_py() or "", context, least_novelty, identifiers, shortest) for t in texts)
         return pa.array([[dict(zip(("start", "kind", "end", "secret_start"), s, strict=True)) for s in r] for r in rows], kind)
 
     return scan
@@ -169,7 +192,7 @@ def redact(text: Column, found: Column, mark: str = "[secret]") -> Column:
 
 def secret_digests(docs: DataFrame) -> DataFrame:
     """Per document the number of secrets of each known shape, the digest of
-    their spans, and all spans, each as kind:start:end."""
+    their spans, all spans, each as kind:start:end, and the number of novel ones."""
     base = F.filter("found", lambda s: s["kind"] != "novel")
 
     def joined(spans: Column) -> Column:
@@ -178,5 +201,5 @@ def secret_digests(docs: DataFrame) -> DataFrame:
     kinds = F.transform("found", lambda s: s["kind"])
     counts = [F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return docs.select("doc_id", secrets()(F.col("text")).alias("found")).select(
-        "doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans")
+        "doc_id", *counts[:-1], F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"), counts[-1]
     )

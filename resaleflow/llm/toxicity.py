@@ -12,48 +12,73 @@ probability.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from resaleflow.llm.labelled import training_documents
 
-WORD = re.compile(r"\w+")
 SHORT_STEM, LONG_STEM = 4, 6
 # Examples in a block of the index, and texts that are compared at a time.
-BLOCK, TOGETHER = 256, 64
+BLOCK, TOGETHER = 256, 192
 # Terms in more than one of so many examples are stored for every example.
 COMMON = 20
+# Texts that are split into words at a time.
+SPLIT_TOGETHER = 4000
+SPACED = bytes(b if b > 127 or chr(b).isalnum() or chr(b) == "_" else 32 for b in range(256))
 # More than the rounding error of a cosine.
 ROUNDING = 1e-5
 
 
-def terms_of(word: str) -> set[str]:
-    """A word and its first characters; a short word is its own stem."""
-    return {word[:SHORT_STEM], word[:LONG_STEM], word}
+def terms_in(texts: pa.Array) -> tuple[list[np.ndarray], pa.Array]:
+    """The terms of each text, repeats included, as places in the second
+    result, the different terms.
+
+    Words are lower-cased and end at white space and at ASCII characters other
+    than letters, digits and the underscore. A word's terms are the word and its
+    first characters; a short word is its own stem.
+    """
+    lower = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    # One table lookup for each byte; no text changes its length.
+    data = lower.buffers()[2]
+    marked = pa.py_buffer(data.to_pybytes().translate(SPACED) if data else b"")
+    split = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.large_string(), len(lower), [None, lower.buffers()[1], marked], offset=lower.offset))
+    words = split.values.dictionary_encode()
+    stems = [pc.utf8_slice_codeunits(words.dictionary, 0, size) for size in (SHORT_STEM, LONG_STEM)]
+    known = pa.concat_arrays([*stems, words.dictionary]).dictionary_encode()
+    terms = known.indices.to_numpy().reshape(3, -1).T.copy()
+    terms[terms[:, 2] == terms[:, 1], 2] = -1
+    terms[terms[:, 1] == terms[:, 0], 1] = -1
+    # White space at a text's edge leaves an empty word.
+    terms[pc.equal(words.dictionary, "").to_numpy(zero_copy_only=False)] = -1
+    own = (terms[words.indices.to_numpy()[start:end]].ravel() for start, end in pairwise(split.offsets.to_numpy().tolist()))
+    return [t[t >= 0] for t in own], known.dictionary
 
 
 class Vocabulary:
     """Terms and their weights."""
 
     def __init__(self, idf: dict[str, float]):
-        self.numbers = {term: n for n, term in enumerate(idf)}
+        self.terms = pa.array(list(idf), pa.large_string())
         self.idf = np.array(list(idf.values()), float)
 
+    def keys(self, texts: pa.Array) -> Iterator[bytes]:
+        """What each text's vector is made of: the numbers and counts of its terms."""
+        for at in range(0, len(texts), SPLIT_TOGETHER):
+            found, different = terms_in(texts[at : at + SPLIT_TOGETHER])
+            numbers = pc.fill_null(pc.index_in(different, value_set=self.terms), -1).to_numpy()
+            for own in found:
+                own = numbers[own]
+                yield np.stack(np.unique(own[own >= 0], return_counts=True), 1).astype(np.int32).tobytes()
+
     def key(self, text: str) -> bytes:
-        """What a vector is made of: the numbers and counts of its terms."""
-        numbers, counts = self.numbers, {}
-        for word, n in Counter(WORD.findall(text.lower())).items():
-            for term in terms_of(word):
-                if (number := numbers.get(term)) is not None:
-                    counts[number] = counts.get(number, 0) + n
-        return np.array(sorted(counts.items()), np.int32).tobytes()
+        return next(self.keys(pa.array([text], pa.string())))
 
     def vector(self, key: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Term numbers and weights, of length one unless there are none."""
@@ -155,18 +180,19 @@ class ExampleIndex:
                 break
         return against / votes if votes else 0.0, [int(self.doc_id[e]) for _, e in near[:evidence]]
 
-    def judge(self, texts: list[str], k: int) -> Iterator[tuple[float, list[int]]]:
+    def judge(self, texts: pa.Array, k: int) -> Iterator[tuple[float, list[int]]]:
         """The vote on each text."""
-        for at in range(0, len(texts) if len(self.number) else 0, TOGETHER):
-            keys = [self.vocabulary.key(t) for t in texts[at : at + TOGETHER]]
-            yield from (self.vote(near, k) for near in self.nearest_of_each(keys, k))
+        keys = self.vocabulary.keys(texts) if len(self.number) else iter(())
+        while group := list(islice(keys, TOGETHER)):
+            yield from (self.vote(near, k) for near in self.nearest_of_each(group, k))
         if not len(self.number):
             yield from ((0.0, []) for _ in texts)
 
 
 @F.arrow_udf(ArrayType(StringType()))
 def distinct_terms(texts: pa.Array) -> pa.Array:
-    return pa.array([list({s for w in set(WORD.findall((t.as_py() or "").lower())) for s in terms_of(w)}) for t in texts], pa.list_(pa.string()))
+    found, different = terms_in(texts)
+    return pa.array([different.take(pa.array(np.unique(own))).to_pylist() for own in found], pa.list_(pa.string()))
 
 
 def telling_terms(examples: DataFrame) -> dict[str, float]:
@@ -193,8 +219,8 @@ def document_frequencies(docs: DataFrame, vocabulary: Vocabulary) -> tuple[np.nd
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(size + 1, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                totals[np.frombuffer(shared.value.key(text.as_py() or ""), np.int32)[::2]] += 1
+            for key in shared.value.keys(batch["text"]):
+                totals[np.frombuffer(key, np.int32)[::2]] += 1
             totals[size] += batch.num_rows
         used = np.flatnonzero(totals)
         yield pa.record_batch({"term": used.astype(np.int32), "n": totals[used]})
@@ -217,7 +243,7 @@ def train(docs: DataFrame, labels: DataFrame, most_examples: int = 8000) -> Exam
 
     @F.arrow_udf("binary")
     def key(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.key(t.as_py() or "") for t in texts], pa.binary())
+        return pa.array(list(shared.value.keys(texts)), pa.binary())
 
     rows = examples.select("doc_id", "label", key("text").alias("key")).toArrow()
     return ExampleIndex(vocabulary, list(zip(*(rows[c].to_pylist() for c in ("key", "label", "doc_id")), strict=True)))
@@ -233,7 +259,7 @@ def scorer(spark: SparkSession, index: ExampleIndex, neighbours: int = 15):
     @F.arrow_udf("struct<score:double,evidence:array<bigint>>")
     def judge(texts: pa.Array) -> pa.Array:
         own = shared.value
-        found = own.judge([t.as_py() or "" for t in texts], neighbours)
+        found = own.judge(texts, neighbours)
         kind = pa.struct([("score", pa.float64()), ("evidence", pa.list_(pa.int64()))])
         return pa.array([{"score": float(s), "evidence": e} for s, e in found], kind)
 

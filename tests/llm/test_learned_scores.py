@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,9 +59,9 @@ def test_every_telling_word_counts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     labels = docs.select("doc_id", (F.col("doc_id") < 2 * len(marks)).cast("int").alias("toxic"))
     index = toxicity.train(docs, labels)
-    learned = {m for m in marks if m in index.vocabulary.numbers}
+    learned = set(marks) & set(index.vocabulary.terms.to_pylist())
     assert len(learned) > 130
-    scores = [s for s, _ in index.judge([f"light and {m} of the river" for m in sorted(learned)] + ["light and house of the river"], 1)]
+    scores = [s for s, _ in index.judge(pa.array([f"light and {m} of the river" for m in sorted(learned)] + ["light and house of the river"]), 1)]
     assert min(scores[:-1]) == 1.0
     assert scores[-1] == 0.0
 
@@ -71,3 +72,24 @@ def test_passages_do_not_depend_on_the_length_of_the_text():
     rows = quality_model.encode_passages(" ".join(words))
     assert len(rows) == 157
     assert np.array_equal(rows[:10], quality_model.encode_passages(" ".join(words[:1280])))
+
+
+def test_votes_equal_a_plain_count():
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(12)]
+    vocabulary = toxicity.Vocabulary({w: 1 + rng.random() for w in words})
+    texts = [" ".join(rng.choices(words, k=rng.randrange(1, 5))) for _ in range(300)]
+    examples = [(vocabulary.key(t), rng.randrange(2), i) for i, t in enumerate(texts)]
+    index = toxicity.ExampleIndex(vocabulary, examples)
+    for text in [*texts[:40], "unknown"]:
+        near = index.nearest(vocabulary.key(text), 15)
+        left, votes, toxic = 15, 0.0, 0.0
+        for cosine, entry in near:
+            # Equal examples share one entry, and so their places among the nearest.
+            own = [label for key, label, doc_id in examples if key == examples[int(index.doc_id[entry])][0]]
+            taken = min(len(own), left) if cosine > 0 else 0
+            weight = taken / (1.02 - min(1.0, cosine))
+            votes, toxic, left = votes + weight, toxic + weight * sum(own) / len(own), left - taken
+        score, evidence = index.vote(near, 15)
+        assert score == pytest.approx(toxic / votes if votes else 0.0)
+        assert evidence == [int(index.doc_id[e]) for c, e in near if c > 0][:3]
