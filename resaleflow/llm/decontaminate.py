@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from resaleflow.llm.words import plain_words
+from resaleflow.session import checkpoint_root
 
 
 def _shingles(rows: DataFrame, id_col: str, text_col: str, size: int, width: int, text: bool) -> DataFrame:
@@ -74,7 +75,9 @@ def leaked_items(
     short = F.size(plain_words(F.col(text_col)))
     sizes = [r[0] for r in items.select(short.alias("n")).filter(F.col("n").between(least_words, shingle_words - 1)).distinct().collect()]
     signed = signatures(wanted, share).withColumnRenamed("id", "item")
-    pairs = _document_shingles(docs, doc_id, text_col, sizes, shingle_words, False).join(signed, "hash").select("id", "item").distinct()
+    checkpoint_root(docs.sparkSession)
+    # Few rows, read twice below; stored so that all documents are searched once.
+    pairs = _document_shingles(docs, doc_id, text_col, sizes, shingle_words, False).join(signed, "hash").select("id", "item").distinct().checkpoint()
     possible = docs.join(pairs.select(F.col("id").alias(doc_id)).distinct(), doc_id, "left_semi")
     held = _document_shingles(possible, doc_id, text_col, sizes, shingle_words, True).select("id", "shingle").distinct()
     # Only candidate pairs are compared, each by the shingles of its item.
