@@ -10,6 +10,7 @@ places line up correctly.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 from dataclasses import dataclass
 from functools import reduce
@@ -26,6 +27,8 @@ MONTH = "month"
 SOURCE_TABLE = "source_table"
 SOURCE_POSITION = "source_position"
 SOURCE_ROW = "source_row"
+# The text of a CSV record that does not fit its header.
+RECORD = "_record"
 TAGS = (SOURCE_TABLE, SOURCE_POSITION, SOURCE_ROW)
 
 # Manifest columns: the extract's table name, its reading order, the column
@@ -51,6 +54,9 @@ class Source:
     date_col: str = MONTH
     filter_from: str | None = None
     fmt: str = "parquet"
+    # Set for a CSV extract without line breaks inside fields, whose large files
+    # can then be read by several tasks each.
+    one_line_records: bool = False
 
     @property
     def cutoff(self) -> dt.date | None:
@@ -64,14 +70,17 @@ def table_path(table_dir: str, name: str, fmt: str = "parquet") -> str:
 
 def read_manifest(spark: SparkSession, table_dir: str, table: str = "resale_manifest") -> list[Source]:
     """The manifest's extracts in reading order. An extract is read from
-    ``<name>.parquet``, or from ``<name>.csv`` where only that exists.
+    ``<name>.parquet``, or from ``<name>.csv`` where only that exists. An
+    optional column ``one_line_records`` says that no field of a CSV extract
+    holds a line break.
 
     The manifest is configuration: a handful of rows naming the sources, so
     it is brought to the driver to plan one scan per extract.
     """
+    manifest = spark.read.parquet(table_path(table_dir, table))
+    one_line = F.col("one_line_records") if "one_line_records" in manifest.columns else F.lit(False)
     rows = (
-        spark.read.parquet(table_path(table_dir, table))
-        .select("source_table", "position", "date_col", "filter_from")
+        manifest.select("source_table", "position", "date_col", "filter_from", F.coalesce(one_line, F.lit(False)).alias("one_line"))
         .orderBy("position")
         .collect()
     )
@@ -86,6 +95,7 @@ def read_manifest(spark: SparkSession, table_dir: str, table: str = "resale_mani
             date_col=r["date_col"] or MONTH,
             filter_from=r["filter_from"],
             fmt="csv" if is_csv else "parquet",
+            one_line_records=r["one_line"],
         ))
     return found
 
@@ -102,16 +112,62 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def scan_extract(spark: SparkSession, source: Source) -> DataFrame:
-    """The extract's rows exactly as stored, every column declared as text."""
-    schema = text_schema(extract_columns(spark, source))
-    reader = spark.read.schema(schema)
-    if source.fmt == "csv":
-        return reader.csv(
-            source.path, header=True, multiLine=True, escape='"',
-            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-        )
-    return reader.parquet(source.path)
+def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+    """The files of a CSV extract by the column names in their first line."""
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    firsts = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header")).orderBy("file").collect()
+    found: dict[tuple[str, ...], list[str]] = {}
+    for r in firsts:
+        found.setdefault(tuple(next(csv.reader([r["header"]]))), []).append(r["file"])
+    return found
+
+
+def csv_records(spark: SparkSession, source: Source) -> DataFrame:
+    """The records of a CSV extract by column name, whatever the order of the
+    columns in each file, and ``RECORD``: the whole text of a record that has
+    more fields than its file's header, else null."""
+    frames = []
+    for names, files in csv_headers(spark, source.path).items():
+        # All fields are parsed even where few columns are asked for, or a record's
+        # fields could not be counted.
+        rows = spark.read.schema(text_schema([*names, RECORD])).option("columnPruning", False).csv(
+            files, header=True, multiLine=not source.one_line_records, escape='"', columnNameOfCorruptRecord=RECORD,
+            ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        # Spark keeps the text of records with too few fields as well; those are
+        # filled up with nulls.
+        outside = F.regexp_replace(RECORD, r'"(?:[^"]|"")*"', "")
+        commas = F.length(outside) - F.length(F.replace(outside, F.lit(","), F.lit("")))
+        # Spark refuses to read nothing but the text of records, as a count
+        # would, so the condition also names a column; that adds zero.
+        too_many = commas + F.coalesce(F.length(F.col(f"`{names[0]}`")) * 0, F.lit(0)) >= len(names)
+        frames.append(rows.withColumn(RECORD, F.when(too_many, F.col(RECORD))))
+    return stack(frames) if frames else spark.createDataFrame([], text_schema([*extract_columns(spark, source), RECORD]))
+
+
+def damaged_records(spark: SparkSession, sources: list[Source]) -> DataFrame:
+    """Records of CSV extracts with more fields than their header, which no
+    scan returns: the extract and the record's text."""
+    found = [csv_records(spark, s).where(F.col(RECORD).isNotNull()).select(F.lit(s.name).alias(SOURCE_TABLE), F.col(RECORD).alias("record")) for s in sources if s.fmt == "csv"]
+    return stack(found) if found else spark.createDataFrame([], text_schema([SOURCE_TABLE, "record"]))
+
+
+def scan_extract(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
+    """The extract's rows exactly as stored, every column declared as text.
+
+    A CSV record with more fields than its header cannot be assigned to
+    columns. It is left out, or stops a ``strict`` scan; ``damaged_records``
+    lists such records.
+    """
+    if source.fmt != "csv":
+        return spark.read.schema(text_schema(extract_columns(spark, source))).parquet(source.path)
+    records = csv_records(spark, source)
+    if strict:
+        refused = F.raise_error(F.concat(F.lit(f"{source.name}: record with too many fields: "), RECORD))
+        sound = F.when(F.col(RECORD).isNull(), F.lit(True)).otherwise(refused.cast("boolean"))
+    else:
+        sound = F.col(RECORD).isNull()
+    return records.where(sound).drop(RECORD)
 
 
 def read_extract(
@@ -128,7 +184,7 @@ def read_extract(
     at the scan, whose splits are fixed by the stored files, so it is the
     same each time the scan is evaluated.
     """
-    raw = scan_extract(spark, source)
+    raw = scan_extract(spark, source, strict)
     cols = clean_columns(raw.columns, source, strict)
     if tag:
         cols += [
