@@ -44,8 +44,9 @@ def uniqueness(df: DataFrame, column: str, label: str) -> DataFrame:
 
 
 def columns_present(df: DataFrame, names: dict[str, str]) -> DataFrame:
-    """One row of flags: for each output name, whether ``df`` has the column."""
-    return df.agg(F.count(F.lit(1)).alias("_n")).select(
+    """One row of flags: for each output name, whether ``df`` has the column,
+    from its schema alone."""
+    return df.sparkSession.range(1).select(
         *[F.lit(col in df.columns).alias(out) for out, col in names.items()]
     )
 

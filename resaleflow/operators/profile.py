@@ -47,7 +47,7 @@ def profile_nulls(df: DataFrame) -> DataFrame:
 
 def profile_types(df: DataFrame) -> DataFrame:
     """Name, simple type name and 1-based place of every column, read from
-    the table's schema."""
+    the table's schema without a scan."""
     structs = [
         F.struct(
             F.lit(f.name).alias("column_name"),
@@ -56,7 +56,7 @@ def profile_types(df: DataFrame) -> DataFrame:
         )
         for i, f in enumerate(df.schema.fields)
     ]
-    return df.agg(F.count(F.lit(1)).alias("_n")).select(_rows_of(structs)).select("x.*")
+    return df.sparkSession.range(1).select(_rows_of(structs)).select("x.*")
 
 
 def profile_duplicates(df: DataFrame) -> DataFrame:

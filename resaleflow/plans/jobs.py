@@ -132,9 +132,13 @@ class RunOutputs:
 def run_full(spark: SparkSession, table_dir: str, out_root: str, fmt: str = "parquet", strict: bool = False) -> RunOutputs:
     """The whole default job: combine, profile, validate, clean, lease, dedupe,
     anomalies, identifiers, identifier dedupe and hashing; write the ten
-    outputs, the profile and the stage summary, replacing earlier ones. With
-    ``strict`` a month text that does not parse ends the job."""
-    out = RunOutputs(out_root, fmt)
+    outputs, the profile and the stage summary. With ``strict`` a month text that
+    does not parse ends the job.
+
+    Each run writes a set of its own below ``out_root`` and names it in a record
+    when it is complete, so readers of ``latest_run`` never see half a run.
+    Earlier sets stay until their owner removes them."""
+    out = RunOutputs(io.new_version_path(out_root, "run"), fmt)
     work = WorkTables(spark, out_root)
     try:
         combined = work.keep("combined", tables.combined(spark, table_dir, strict))
@@ -153,11 +157,22 @@ def run_full(spark: SparkSession, table_dir: str, out_root: str, fmt: str = "par
             io.write_table(df, out.path(name), fmt)
         io.write_table(all_rejects(failures), out.path("failed_records"), fmt)
         io.write_table(stage_summary(combined, failures), out.path("run_summary"), "parquet")
+        record = spark.createDataFrame([(out.root.rsplit("/", 1)[-1], fmt)], "folder string, format string")
+        io.write_version(record, out_root, "complete")
     finally:
         work.remove()
     return out
 
 
+def latest_run(spark: SparkSession, out_root: str) -> RunOutputs | None:
+    """The outputs of the last complete run below ``out_root``, if there is one."""
+    record = io.latest_committed_version(spark, out_root, "complete")
+    if record is None:
+        return None
+    folder, fmt = spark.read.parquet(record).first()
+    return RunOutputs(f"{out_root.rstrip('/')}/run/{folder}", fmt)
+
+
 def read_output(spark: SparkSession, out: RunOutputs, name: str) -> DataFrame:
     schema = {
         "combined": COMBINED_SCHEMA, "cleaned": CLEANED_SCHEMA, "transformed": TRANSFORMED_SCHEMA,

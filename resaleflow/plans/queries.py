@@ -262,7 +262,7 @@ def identifier_uniqueness(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def hashed_plain_absent(spark: SparkSession, table_dir: str) -> DataFrame:
-    return audit.columns_present(_run(spark, table_dir).hashed,
+    return audit.columns_present(DefaultRun(tables.combined(spark, table_dir)).hashed,
                                  {"plain_present": IDENTIFIER, "hash_present": HASHED})
 
 
@@ -323,7 +323,8 @@ def profile_categories(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def profile_report(spark: SparkSession, table_dir: str) -> DataFrame:
-    return profile.profile_report(tables.combined(spark, table_dir))
+    # Each part of the report reads the combined table.
+    return profile.profile_report(stored(spark)("combined", tables.combined(spark, table_dir)))
 
 
 def source_profiles(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -4,11 +4,14 @@ audits over finished runs."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
+import pytest
 from conftest import bag, scale_dir
 from resaleflow.plans import jobs
 from resaleflow.plans import queries as Q
 from resaleflow.sources import stage_io as io
+from test_small_tables import sale
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
@@ -72,3 +75,43 @@ def test_staged_run_resumes_from_last_complete_stage(spark, tmp_path):
     paths = jobs.run_transform_staged(spark, root)
     hashed = io.read_table(spark, paths["hashed"], jobs.HASHED_SCHEMA)
     assert "resale_identifier" not in hashed.columns and hashed.count() > 0
+
+
+def test_a_stopped_run_leaves_the_last_complete_set(spark, table_dir, tmp_path, monkeypatch):
+    root = str(tmp_path / "runs")
+    assert jobs.latest_run(spark, root) is None
+    first = jobs.run_full(spark, table_dir({"one": [sale()]}), root)
+    write = io.write_table
+
+    def stop_at_hashed(df, path, fmt="parquet"):
+        if path.endswith("/hashed"):
+            raise RuntimeError("stopped")
+        write(df, path, fmt)
+
+    monkeypatch.setattr(io, "write_table", stop_at_hashed)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.run_full(spark, f"{tmp_path}/tables", root)
+    monkeypatch.undo()
+    assert jobs.latest_run(spark, root) == first
+    again = jobs.run_full(spark, f"{tmp_path}/tables", root, "csv")
+    assert jobs.latest_run(spark, root) == again != first
+    assert [r["block"] for r in jobs.read_output(spark, jobs.latest_run(spark, root), "cleaned").collect()] == ["12"]
+
+
+def test_staged_jobs_write_known_rows(spark, table_dir, tmp_path):
+    root = str(tmp_path / "staged")
+    rows = [sale(), sale(price="410000"), sale(town="NOWHERE"), sale(block="13", price="unknown"), sale(block="14A", month="2013-11", price="500000")]
+    jobs.run_ingest(spark, table_dir({"one": rows}), root)
+    jobs.run_clean_staged(spark, root)
+    paths = jobs.run_transform_staged(spark, root)
+    cleaned = io.read_table(spark, jobs.stage_paths(spark, root, "clean")["cleaned"], jobs.CLEANED_SCHEMA)
+    # Cleaning comes last in this order, so it upper-cases the lease as well.
+    flat = ("BEDOK", "4 ROOM"), ("A ST", "01 TO 03", 90.0, "MODEL A", 1990)
+    expected = [(dt.date(2013, 5, 1), *flat[0], "12", *flat[1], 410000.0, "75 YEARS 8 MONTHS", 2089), (dt.date(2013, 11, 1), *flat[0], "14A", *flat[1], 500000.0, "75 YEARS 2 MONTHS", 2089)]
+    assert sorted(tuple(r) for r in cleaned.collect()) == expected
+    # S, block digits, first digits of the month's mean price, month, town.
+    identifiers = {"12": "S0124105B", "14A": "S0145011B"}
+    transformed = io.read_table(spark, paths["transformed"], jobs.TRANSFORMED_SCHEMA)
+    assert {r["block"]: r["resale_identifier"] for r in transformed.collect()} == identifiers
+    hashed = io.read_table(spark, paths["hashed"], jobs.HASHED_SCHEMA)
+    assert {r["block"]: r["resale_identifier_hashed"] for r in hashed.collect()} == {b: hashlib.sha256(i.encode()).hexdigest() for b, i in identifiers.items()}
