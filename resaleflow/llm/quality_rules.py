@@ -43,10 +43,6 @@ RULES = (
 )
 
 
-def _shift(name: str, value: Column, bits: Column) -> Column:
-    return F.call_function(name, value, bits)
-
-
 def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with the measures that rules can name, and their counts."""
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -55,22 +51,17 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     last_window = F.greatest(F.size("_words") - 2, F.lit(0))
     windows = F.transform(F.slice("_words", F.lit(1), last_window), lambda w, at: F.xxhash64(w, F.get("_words", at + 1), F.get("_words", at + 2)))
     hashed = split.withColumns({"_windows": windows, "n_words": F.size("_words").cast("long")})
-    # A window's hash gives way in its lowest bits to the window's place, so that
-    # sorting brings equal windows together with their places. Most texts repeat
+    # Sorting brings equal windows together with their places. Most texts repeat
     # no window and need none of this.
-    bits = F.length(F.bin("n_words"))
-    placed = F.transform("_windows", lambda h, at: _shift("shiftleft", _shift("shiftright", h, bits), bits).bitwiseOR(at.cast("long")))
+    placed = F.transform("_windows", lambda h, at: F.struct(h.alias("hash"), at.cast("long").alias("place")))
     repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    ordered = hashed.withColumns({"_placed": F.when(repeats, F.sort_array(placed)).otherwise(F.array().cast("array<bigint>")), "_bits": bits})
+    ordered = hashed.withColumn("_placed", F.when(repeats, F.sort_array(placed)).otherwise(F.slice(placed, 1, 0)))
 
-    def twice(value: Column, at: Column) -> Column:
-        own = _shift("shiftright", value, F.col("_bits"))
-        same = [F.coalesce(_shift("shiftright", F.get("_placed", at + step), F.col("_bits")) == own, F.lit(False)) for step in (-1, 1)]
+    def twice(window: Column, at: Column) -> Column:
+        same = [F.coalesce(F.get("_placed", at + step)["hash"] == window["hash"], F.lit(False)) for step in (-1, 1)]
         return same[0] | same[1]
 
-    place_bits = _shift("shiftleft", F.lit(1).cast("long"), F.col("_bits")) - 1
-    places = F.sort_array(F.transform(F.filter("_placed", twice), lambda v: v.bitwiseAND(place_bits)))
-    found = ordered.withColumn("_places", places)
+    found = ordered.withColumn("_places", F.sort_array(F.transform(F.filter("_placed", twice), lambda window: window["place"])))
     covered = F.transform("_places", lambda p, at: F.least(F.lit(3).cast("long"), F.coalesce(F.get("_places", at + 1) - p, F.lit(3).cast("long"))))
     counts = {
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
@@ -87,7 +78,7 @@ def measure_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "stop_word_share": per_word("_stop_words"),
         "repeated_line_share": F.coalesce(F.try_divide(F.col("n_dup_lines"), F.size("_lines")), F.lit(0.0)),
     }
-    return found.withColumns(counts).withColumns(measures).drop("_words", "_lines", "_windows", "_placed", "_bits", "_places", "_stop_words")
+    return found.withColumns(counts).withColumns(measures).drop("_words", "_lines", "_windows", "_placed", "_places", "_stop_words")
 
 
 def failed_rules(rules: tuple[Rule, ...] = RULES) -> Column:
@@ -109,7 +100,8 @@ def judge_documents(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFra
 
     ``base_failed`` marks texts of fewer than 50 words or with over half of
     their words in repeated three-word windows; such texts are never kept.
-    Null texts have no words.
+    Null texts have no words. Each row is judged alone, so repeated rows get equal
+    verdicts, and an empty table stays empty.
     """
     measured = measure_texts(docs.select("doc_id", "text"))
     base = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
