@@ -27,8 +27,8 @@ MONTH = "month"
 SOURCE_TABLE = "source_table"
 SOURCE_POSITION = "source_position"
 SOURCE_ROW = "source_row"
-# The text of a CSV record that does not fit its header.
-RECORD = "_record"
+# The text of a CSV record that does not fit its header, and its file's name.
+RECORD, RECORD_FILE = "_record", "_record_file"
 TAGS = (SOURCE_TABLE, SOURCE_POSITION, SOURCE_ROW)
 
 # Manifest columns: the extract's table name, its reading order, the column
@@ -57,6 +57,12 @@ class Source:
     # Set for a CSV extract without line breaks inside fields, whose large files
     # can then be read by several tasks each.
     one_line_records: bool = False
+    # The files to read where these are not all files of the extract.
+    files: tuple[str, ...] = ()
+
+    @property
+    def stored_at(self) -> list[str]:
+        return list(self.files) or [self.path]
 
     @property
     def cutoff(self) -> dt.date | None:
@@ -112,10 +118,12 @@ def text_schema(columns: list[str]) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in columns])
 
 
-def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
+def csv_headers(spark: SparkSession, paths: list[str]) -> dict[tuple[str, ...], list[str]]:
     """The files of a CSV extract by the column names in their first line."""
-    lines = spark.read.text(path).select(
-        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    # Spark states the path as a URL, in which a plus sign stands for itself.
+    file = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.text(paths).select(
+        "value", file.alias("file"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
     firsts = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header")).orderBy("file").collect()
     found: dict[tuple[str, ...], list[str]] = {}
     for r in firsts:
@@ -125,10 +133,10 @@ def csv_headers(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[st
 
 def csv_records(spark: SparkSession, source: Source) -> DataFrame:
     """The records of a CSV extract by column name, whatever the order of the
-    columns in each file, and ``RECORD``: the whole text of a record that has
-    more fields than its file's header, else null."""
+    columns in each file, and ``RECORD`` and ``RECORD_FILE``: the whole text and
+    the file's name of a record that has more fields than its header, else null."""
     frames = []
-    for names, files in csv_headers(spark, source.path).items():
+    for names, files in csv_headers(spark, source.stored_at).items():
         # All fields are parsed even where few columns are asked for, or a record's
         # fields could not be counted.
         rows = spark.read.schema(text_schema([*names, RECORD])).option("columnPruning", False).csv(
@@ -141,15 +149,18 @@ def csv_records(spark: SparkSession, source: Source) -> DataFrame:
         # Spark refuses to read nothing but the text of records, as a count
         # would, so the condition also names a column; that adds zero.
         too_many = commas + F.coalesce(F.length(F.col(f"`{names[0]}`")) * 0, F.lit(0)) >= len(names)
-        frames.append(rows.withColumn(RECORD, F.when(too_many, F.col(RECORD))))
-    return stack(frames) if frames else spark.createDataFrame([], text_schema([*extract_columns(spark, source), RECORD]))
+        frames.append(rows.select(*(f"`{c}`" for c in names), F.when(too_many, F.col(RECORD)).alias(RECORD),
+                                  F.when(too_many, F.col("_metadata.file_name")).alias(RECORD_FILE)))
+    return stack(frames) if frames else spark.createDataFrame([], text_schema([*extract_columns(spark, source), RECORD, RECORD_FILE]))
 
 
 def damaged_records(spark: SparkSession, sources: list[Source]) -> DataFrame:
     """Records of CSV extracts with more fields than their header, which no
-    scan returns: the extract and the record's text."""
-    found = [csv_records(spark, s).where(F.col(RECORD).isNotNull()).select(F.lit(s.name).alias(SOURCE_TABLE), F.col(RECORD).alias("record")) for s in sources if s.fmt == "csv"]
-    return stack(found) if found else spark.createDataFrame([], text_schema([SOURCE_TABLE, "record"]))
+    scan returns: the extract, the file's name and the record's text."""
+    found = [csv_records(spark, s).where(F.col(RECORD).isNotNull()).select(
+        F.lit(s.name).alias(SOURCE_TABLE), F.url_decode(F.replace(RECORD_FILE, F.lit("+"), F.lit("%2B"))).alias("file"), F.col(RECORD).alias("record"))
+        for s in sources if s.fmt == "csv"]
+    return stack(found) if found else spark.createDataFrame([], text_schema([SOURCE_TABLE, "file", "record"]))
 
 
 def scan_extract(spark: SparkSession, source: Source, strict: bool = False) -> DataFrame:
@@ -160,14 +171,14 @@ def scan_extract(spark: SparkSession, source: Source, strict: bool = False) -> D
     lists such records.
     """
     if source.fmt != "csv":
-        return spark.read.schema(text_schema(extract_columns(spark, source))).parquet(source.path)
+        return spark.read.schema(text_schema(extract_columns(spark, source))).parquet(*source.stored_at)
     records = csv_records(spark, source)
     if strict:
         refused = F.raise_error(F.concat(F.lit(f"{source.name}: record with too many fields: "), RECORD))
         sound = F.when(F.col(RECORD).isNull(), F.lit(True)).otherwise(refused.cast("boolean"))
     else:
         sound = F.col(RECORD).isNull()
-    return records.where(sound).drop(RECORD)
+    return records.where(sound).drop(RECORD, RECORD_FILE)
 
 
 def read_extract(

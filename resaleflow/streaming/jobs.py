@@ -1,7 +1,7 @@
 """Streaming versions of ingest, the per-row rules and best-per-key upsert.
 
-Extracts are read as streams of arriving parquet files; the manifest is a
-static table read once. Every query keeps its progress in a checkpoint
+Extracts are read as streams of arriving parquet or CSV files; the manifest is
+a static table read once. Every query keeps its progress in a checkpoint
 folder, so a stopped job started again with the same folders resumes where
 its last committed micro-batch ended: nothing is lost or written twice.
 
@@ -11,14 +11,24 @@ its last committed micro-batch ended: nothing is lost or written twice.
   ``foreachBatch``; each micro-batch replaces its own folder, so a batch that
   is run again after a stop overwrites what it wrote before;
 * best per key merges each micro-batch into a new version of a keyed table.
+
+Each CSV file names its columns in its own header, so CSV files cannot share the
+one schema that a stream declares. Where the manifest lists a CSV extract, the
+stream therefore consists of the names of the files that arrive, and each
+micro-batch reads its files as the batch jobs do. A file must be complete when
+it appears under its name.
 """
 
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from resaleflow.functions.dates import in_period
@@ -34,6 +44,7 @@ from resaleflow.sources import extracts as X
 from resaleflow.sources import stage_io as io
 
 BATCH = "batch_id"
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 BEST = "best"
 
 
@@ -43,15 +54,34 @@ def stream_extract(spark: SparkSession, source: X.Source, max_files: int | None
     A folder is watched as it is; a single-file table is watched through its
     folder with a name filter.
     """
-    schema = X.text_schema(X.extract_columns(spark, source))
-    reader = spark.readStream.schema(schema)
+    if source.fmt != "parquet":
+        raise ValueError(f"{source.name}: a {source.fmt} extract has no common schema; use run_streaming_file_ingest")
+    return _watch(spark, source, "parquet", X.text_schema(X.extract_columns(spark, source)), max_files)
+
+
+def _watch(spark: SparkSession, source: X.Source, fmt: str, schema: T.StructType | str, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.format(fmt).schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     fs, jpath, _ = io._fs(spark, source.path)
     if fs.getFileStatus(jpath).isDirectory():
-        return reader.parquet(source.path)
+        return reader.load(source.path)
     folder, name = source.path.rstrip("/").rsplit("/", 1)
-    return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.option("pathGlobFilter", name).load(folder)
+
+
+def arriving_files(spark: SparkSession, sources: list[X.Source], max_files: int | None = None) -> DataFrame:
+    """The extract and path of each file that arrives; their contents are not read."""
+    return X.stack([_watch(spark, s, "binaryFile", FILE_SCHEMA, max_files).select(F.lit(s.name).alias(X.SOURCE_TABLE), "path") for s in sources])
+
+
+def arrived(files: DataFrame, sources: list[X.Source]) -> list[X.Source]:
+    """The extracts that have files in a micro-batch of ``arriving_files``, cut
+    down to these files."""
+    paths = defaultdict(list)
+    for r in files.collect():
+        paths[r[X.SOURCE_TABLE]].append(r["path"])
+    return [replace(s, files=tuple(sorted(paths[s.name]))) for s in sources if s.name in paths]
 
 
 def combined_stream(spark: SparkSession, sources: list[X.Source], max_files: int | None = None) -> DataFrame:
@@ -65,6 +95,22 @@ def combined_stream(spark: SparkSession, sources: list[X.Source], max_files: int
     return stacked.where(in_period("month", *P.PERIOD))
 
 
+def _run_batches(spark: SparkSession, table_dir: str, write: Callable[[DataFrame, int], None], checkpoint: str,
+                 max_files: int | None) -> None:
+    """Hand each micro-batch of combined rows to ``write``, whatever the format
+    of the extracts. Damaged CSV records are left out, as in the batch jobs."""
+    sources = tables.sources(spark, table_dir)
+
+    def write_files(files: DataFrame, batch_id: int) -> None:
+        if found := arrived(files, sources):
+            write(tables.combined_from(files.sparkSession, found), batch_id)
+
+    by_file = any(s.fmt == "csv" for s in sources)
+    stream = arriving_files(spark, sources, max_files) if by_file else combined_stream(spark, sources, max_files)
+    _finish(stream.writeStream.foreachBatch(write_files if by_file else write)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
 def _finish(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -81,6 +127,25 @@ def run_streaming_ingest(spark: SparkSession, table_dir: str, out: str, checkpoi
     return out
 
 
+def run_streaming_file_ingest(spark: SparkSession, table_dir: str, out: str, checkpoint: str,
+                              max_files: int | None = None) -> dict[str, str]:
+    """Append the rows of all currently arrived files, CSV files among them, to
+    the table ``combined`` under ``out``. CSV records with more fields than their
+    header go to the table ``quarantine`` with their extract and file."""
+    paths = {name: f"{out}/{name}" for name in ("combined", "quarantine")}
+    sources = tables.sources(spark, table_dir)
+
+    def write_batch(files: DataFrame, batch_id: int) -> None:
+        if found := arrived(files, sources):
+            session = files.sparkSession
+            for name, df in (("combined", tables.combined_from(session, found)), ("quarantine", X.damaged_records(session, found))):
+                df.write.mode("overwrite").parquet(f"{paths[name]}/{BATCH}={batch_id}")
+
+    _finish(arriving_files(spark, sources, max_files).writeStream.foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return paths
+
+
 def row_rule_outputs(batch: DataFrame) -> dict[str, DataFrame]:
     """Validation, cleaning and lease terms over rows judged one at a time."""
     validation = split_by_rules(batch, P.field_rules())
@@ -107,10 +172,7 @@ def run_streaming_row_rules(spark: SparkSession, table_dir: str, out: str, check
         finally:
             batch.unpersist()
 
-    stream = combined_stream(spark, tables.sources(spark, table_dir), max_files)
-    query = (stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _finish(query)
+    _run_batches(spark, table_dir, write_batch, checkpoint, max_files)
     return paths
 
 
@@ -139,10 +201,7 @@ def run_streaming_best(spark: SparkSession, table_dir: str, out: str, checkpoint
         if len(written) > 2:
             io.remove(spark, written.pop(0))
 
-    stream = combined_stream(spark, tables.sources(spark, table_dir), max_files)
-    query = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _finish(query)
+    _run_batches(spark, table_dir, merge, checkpoint, max_files)
     return out
 
 

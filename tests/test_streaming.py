@@ -3,10 +3,12 @@ results, with nothing lost or repeated."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from conftest import EXTRACT_COLUMNS, bag, scale_dir
 from resaleflow.plans import queries as Q
+from resaleflow.sources import extracts as X
 from resaleflow.streaming import jobs as S
 
 
@@ -57,3 +59,28 @@ def test_row_rules_and_best_match_batch(spark, tmp_path):
     best = S.read_best_table(spark, best_out)
     kept = Q.lease_terms(spark, folder).exceptAll(Q.business_key_duplicates(spark, folder).drop("fail_reason"))
     assert bag(best.collect()) == bag(kept.collect())
+
+
+def test_csv_files_arriving_one_by_one(spark, tmp_path):
+    folder = tmp_path / "t"
+    spark.createDataFrame([("x", 1, "sold", "2013-02", "registration")], X.MANIFEST_SCHEMA).write.parquet(f"{folder}/resale_manifest.parquet")
+    (folder / "x.csv").mkdir()
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    files = {
+        "a b+1%.csv": 'sold,town,block\n2013-01,EARLY,1\n2013-02,"A, ""B""\nC",2\n2013-03,NA,3\n',
+        # The last two records are damaged for the test: they have a field too many.
+        "c.csv": 'block,sold,town\n4,2013-04, é \n4,2013-04, é \n5,2013-05,z,\n6,2013-06,"a,b",c\n',
+        "d.csv": "town,sold\n",
+    }
+    for name, text in files.items():
+        (folder / "x.csv" / name).write_text(text)
+        paths = S.run_streaming_file_ingest(spark, str(folder), out, ck)
+    # Started again without new files.
+    S.run_streaming_file_ingest(spark, str(folder), out, ck)
+    rows = S.read_batches(spark, paths["combined"], ["month", "town", "block"]).collect()
+    months = [dt.date(2013, m, 1) for m in (2, 3, 4, 4)]
+    assert bag(rows) == bag(zip(months, ['A, "B"\nC', None, " é ", " é "], "2344"))
+    kept = S.read_batches(spark, paths["quarantine"], [X.SOURCE_TABLE, "file", "record"]).collect()
+    assert sorted((*r[:2], r["record"].strip()) for r in kept) == [("x", "c.csv", "5,2013-05,z,"), ("x", "c.csv", '6,2013-06,"a,b",c')]
+    passed = S.run_streaming_row_rules(spark, str(folder), str(tmp_path / "r"), str(tmp_path / "rck"))
+    assert S.read_batches(spark, passed["failed_validation"], ["month"]).count() == 4
