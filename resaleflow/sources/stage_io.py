@@ -109,6 +109,16 @@ def latest_committed_version(spark: SparkSession, root: str, name: str) -> str |
     return None
 
 
+def latest_batch(spark: SparkSession, path: str, column: str, before: int) -> str | None:
+    """The last committed folder ``column=N`` below ``path`` with N under ``before``."""
+    if not path_exists(spark, path):
+        return None
+    fs, jpath, _ = _fs(spark, path)
+    numbers = [int(st.getPath().getName().split("=")[1]) for st in fs.listStatus(jpath) if st.getPath().getName().startswith(f"{column}=")]
+    folders = (f"{path}/{column}={n}" for n in sorted(numbers, reverse=True) if n < before)
+    return next((f for f in folders if committed(spark, f)), None)
+
+
 def write_version(df: DataFrame, root: str, name: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version of output ``name`` and return its path.
     Older versions stay until their owner removes them, so a reader that
