@@ -50,6 +50,12 @@ def test_collocations_equal_plain_counts(spark):
     assert collocations.best_of_each_language(collocations.collocations(docs.limit(0)), 60).count() == 0
 
 
+def test_each_shard_has_a_file(spark, tmp_path):
+    docs = spark.range(40).select(F.lit("en").alias("lang"), F.lit("one two three four").alias("text")).coalesce(1)
+    shards = collocations.store_shards(docs, str(tmp_path), 20, 4)
+    assert shards.count() == len(list((tmp_path / "shards").glob("part-*"))) == 10
+
+
 def plain_negatives(rows, anchors):
     usable = {}
     for vec_id, label, vector in sorted((r for r in rows if None not in r and None not in r[2]), key=lambda r: r[1:]):
