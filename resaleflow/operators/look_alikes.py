@@ -18,12 +18,25 @@ def shown(setting: Setting, levels: Levels) -> dict[str, Column]:
     return {column: value for level, detail in zip(setting, levels.values(), strict=True) for column, value in detail[level].items()}
 
 
+def coded_views(rows: DataFrame, fixed: list[str], levels: Levels, settings: list[Setting]) -> DataFrame:
+    """What each row shows under each setting, as a 64-bit hash ``view`` with the
+    setting's place in the list. Details are hashed on their own first, so that
+    nulls in different columns differ."""
+
+    def code(values: list[Column]) -> Column:
+        return F.xxhash64(*[F.xxhash64(v) for v in values])
+
+    details = {(name, n): f"{name}_{n}" for name, detail in levels.items() for n in range(len(detail))}
+    coded = rows.select(code([F.col(c) for c in fixed]).alias("fixed"), *[code(list(levels[name][n].values())).alias(alias) for (name, n), alias in details.items()])
+    views = [F.xxhash64("fixed", *[details[name, n] for name, n in zip(levels, setting, strict=True)]) for setting in settings]
+    return coded.select(F.posexplode(F.array(*views)).alias("setting", "view"))
+
+
 def safe_rows(rows: DataFrame, fixed: list[str], levels: Levels, settings: list[Setting], least: int) -> dict[Setting, int]:
     """How many rows have at least ``least`` look-alikes, themselves included,
-    under each setting, in one pass over the rows."""
-    columns = list(shown(settings[0], levels))
-    views = F.array(*[F.struct(F.lit(n).alias("setting"), *[shown(s, levels)[c].alias(c) for c in columns]) for n, s in enumerate(settings)])
-    alike = rows.select(*fixed, F.inline(views)).groupBy("setting", *fixed, *columns).agg(F.count(F.lit(1)).alias("n"))
+    under each setting, in one pass over the rows. Only hashes are shuffled, as
+    each row is counted under every setting."""
+    alike = coded_views(rows, fixed, levels, settings).groupBy("setting", "view").agg(F.count(F.lit(1)).alias("n"))
     # A number for each setting, of which there are a few dozen.
     found = {r["setting"]: r["n"] for r in alike.where(F.col("n") >= least).groupBy("setting").agg(F.sum("n").alias("n")).collect()}
     return {s: found.get(n, 0) for n, s in enumerate(settings)}

@@ -10,7 +10,7 @@ import pytest
 from conftest import scale_dir
 from pyspark.sql import functions as F
 
-from resaleflow.operators.look_alikes import least_lowered, safe_rows, split_by_look_alikes
+from resaleflow.operators.look_alikes import coded_views, least_lowered, safe_rows, split_by_look_alikes
 from resaleflow.operators.pairing import pair_in_order
 from resaleflow.operators.spellings import similar_names
 from resaleflow.plans import market
@@ -142,6 +142,15 @@ def test_fewest_steps_that_leave_look_alikes(spark):
     assert least_lowered(frame, ["town"], levels, 500, 0.5, prefer=lambda s: s) == (2, 1)
 
 
+def test_rows_are_counted_under_each_setting_by_hash(spark):
+    frame = spark.createDataFrame([("A", None, "x"), ("A", "x", None), ("A", "x", None)], "town string, block string, street string")
+    shown = {"block": F.col("block"), "street": F.col("street")}
+    views = coded_views(frame, ["town"], {"place": [shown, {c: F.lit(None).cast("string") for c in shown}]}, [(0,), (1,)])
+    # No text is shuffled, whatever a row holds.
+    assert views.dtypes == [("setting", "int"), ("view", "bigint")]
+    assert sorted(Counter(tuple(r) for r in views.collect()).values()) == [1, 2, 3]
+
+
 def test_release_has_nine_look_alikes_for_each_sale(spark):
     folder = scale_dir("odd")
     released = [tuple(r) for r in market.anonymous_sales_release(spark, folder).collect()]
