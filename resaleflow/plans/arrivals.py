@@ -55,7 +55,7 @@ def publish_arrivals(spark: SparkSession, extracts: list[X.Source], root: str) -
     feed = []
     for extract in sorted(extracts, key=lambda s: (s.position, s.name)):
         arrived.append(extract)
-        run = DefaultRun(tables.combined_from(spark, arrived), keep=stored(spark, {"deduplicated", "scored"}))
+        run = DefaultRun(tables.combined_from(spark, arrived), keep=stored(spark))
         path = io.write_version(run.transformed.select(*jobs.TRANSFORMED_SCHEMA.names), root, "transformed")
         latest = io.read_table(spark, path, jobs.TRANSFORMED_SCHEMA)
         feed.append(table_changes(published, latest, IDENTIFIER).select(

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from resaleflow.operators.dedupe import By, keep_best
+from conftest import bag
+from resaleflow.operators.dedupe import ALONE, RIVALS, By, keep_best
 from resaleflow.operators.outliers import price_anomalies
 from resaleflow.operators.profile import (
     distinct_counts_approx, profile_categories, profile_duplicates, profile_numeric, profile_report, profile_types,
@@ -115,6 +116,21 @@ def test_copies_of_one_row_are_spread_over_tasks(spark):
         assert sum(per_task) == 39_999 and len(per_task) > 1
 
 
+def test_only_rows_of_shared_keys_are_compared(spark):
+    rows = [(f"k{i}", None if i % 2 else "x", float(i)) for i in range(50)]
+    rows += [("k1", None, 9.0), ("k1", None, 9.0), (None, None, 2.0), (None, None, None), ("k2", "x", 1.0)]
+    df = spark.createDataFrame(rows, "key string, other string, resale_price double")
+    best = [By("resale_price", descending=True)]
+    for keys in (["key"], ["key", "other"]):
+        parts = {}
+        stored = keep_best(df, keys, best, "dup", materialize=lambda name, part: parts.setdefault(name, part), stored_input=True)
+        plain = keep_best(df, keys, best, "dup")
+        assert bag(stored.passed.collect()) == bag(plain.passed.collect()) and stored.passed.count() == 51
+        assert bag(stored.failed.collect()) == bag(plain.failed.collect()) and stored.failed.count() == 4
+        assert parts["marked"].where(f"{RIVALS} = {ALONE}").count() == 48
+        assert parts["winners"].count() == 3
+
+
 def test_report_names_types_counts_and_first_values(spark):
     df = spark.createDataFrame([("b", 1), ("a", None), ("b", 1)], "x string, n int")
     assert [tuple(r) for r in profile_types(df).collect()] == [("x", "string", 1), ("n", "int", 2)]

@@ -6,6 +6,8 @@ import pytest
 from conftest import EXTRACT_COLUMNS, bag
 from resaleflow.plans import jobs
 from resaleflow.plans import queries as Q
+from resaleflow.plans import tables, tracing
+from resaleflow.session import stored
 
 
 def sale(month="2013-05", town="BEDOK", price="400000", block="12"):
@@ -66,3 +68,14 @@ def test_strict_job_ends_at_a_malformed_month(spark, table_dir, tmp_path):
     folder = table_dir({"stored": [sale(), sale(month="2013/05")]})
     with pytest.raises(Exception, match="2013/05"):
         jobs.run_ingest(spark, folder, str(tmp_path / "strict"), strict=True)
+
+
+def test_rejects_by_extract_are_counted_without_a_copy_of_each_row(spark, two_extracts):
+    keep, columns = stored(spark), {}
+
+    def noted(name, df):
+        columns[name] = set(df.columns)
+        return keep(name, df)
+
+    assert tracing.stage_rejects_by_source(tables.tagged_combined(spark, two_extracts), noted).count() == 10
+    assert "deduplicated" in columns and not any({tables.ORIGINAL, "source_row"} & found for found in columns.values())
