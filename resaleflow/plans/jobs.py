@@ -76,7 +76,7 @@ class WorkTables:
 
     def keep(self, name: str, df: DataFrame) -> DataFrame:
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
         self.made = True
         return self.spark.read.parquet(path)
 

@@ -148,3 +148,15 @@ def test_number_rows_is_a_dense_order(spark):
     assert sorted(r["position"] for r in out) == list(range(1, 1001))
     by_pos = sorted(out, key=lambda r: r["position"])
     assert [(r["k"], r["id"]) for r in by_pos] == sorted((r["k"], r["id"]) for r in out)
+
+
+def test_numbered_rows_are_told_apart_by_number(spark):
+    rows = [("k", "b", 5.0, 1), ("k", "a", 5.0, 2), ("k", "a", 5.0, 3), ("k", "a", 1.0, 4), ("n", None, None, 5), (None, "x", 2.0, 6), (None, "x", 2.0, 7)]
+    df = spark.createDataFrame(rows, "key string, note string, resale_price double, number int")
+    best, parts = [By("resale_price", descending=True)], {}
+    numbered = keep_best(df, ["key"], best, "dup", materialize=lambda name, part: parts.setdefault(name, part), stored_input=True, row_key=["number"])
+    plain = keep_best(df, ["key"], best, "dup")
+    assert bag(numbered.passed.collect()) == bag(plain.passed.collect()) and sorted(r["number"] for r in numbered.passed.collect()) == [2, 5, 6]
+    assert bag(numbered.failed.collect()) == bag(plain.failed.collect())
+    # Nothing but the numbers of the kept rows is stored and joined.
+    assert set(parts["winners"].columns) == {"number", "_first"}
