@@ -11,6 +11,7 @@ import pytest
 
 from resaleflow.plans import queries as Q
 from resaleflow.plans import tables, tracing
+from resaleflow.session import stored
 
 # label, month, town, flat_type, block, street_name, storey_range, floor_area_sqm, flat_model,
 # lease_commence_date, resale_price
@@ -108,3 +109,15 @@ def test_outcome_pairs_cover_every_row(spark, edge_dir):
     assert sum(pairs.values()) == 14
     assert pairs[("duplicate_key_lower_price", "transform_duplicate_identifier")] == 1
     assert pairs[("additional_cleaning_failed", "anomalous_price")] == 1
+
+
+def test_traced_rows_are_deduplicated_by_number(spark, edge_dir):
+    keep, columns = stored(spark), {}
+
+    def recorded(name, df):
+        columns[name] = set(df.columns)
+        return keep(name, df)
+
+    out = tracing.row_outcomes(tables.traced_combined(spark, edge_dir), recorded)
+    assert Counter((_label(r), r["outcome"]) for r in out.collect()) == _expected(OUTCOME_A)
+    assert columns["deduplicated_winners"] == columns["transformed_winners"] == {"source_position", "source_row", "_first"}
