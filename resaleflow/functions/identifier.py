@@ -36,7 +36,7 @@ def price_code(avg_price: str | Column) -> Column:
 
 def month_code(month: str | Column) -> Column:
     """Two-digit month number of a date."""
-    return F.date_format(_col(month), "MM")
+    return F.lpad(F.month(_col(month)).cast("string"), 2, "0")
 
 
 def town_initial(town: str | Column) -> Column:

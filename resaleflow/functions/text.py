@@ -29,6 +29,8 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+VISIBLE_EDGES = r"^[!-~](?:.*[!-~])?\z"
+
 # A plain decimal number: optional sign, digits with an optional fraction or
 # a fraction alone, optional exponent. Thousands separators, currency signs,
 # suffixes, NaN and infinity spellings do not match.
@@ -47,8 +49,10 @@ def null_tokens(c: str | Column, tokens: Iterable[str] = MISSING_TOKENS) -> Colu
 
 def strip_edge_space(c: str | Column) -> Column:
     """Remove leading and trailing Unicode white space; inner space is kept.
-    A character-set trim, so no regular expression runs per value."""
-    return F.btrim(_col(c), F.lit(WHITE_SPACE))
+    Text that begins and ends with a visible ASCII character has nothing to
+    remove, which one match tells faster than the character-set trim."""
+    c = _col(c)
+    return F.when(c.rlike(VISIBLE_EDGES), c).otherwise(F.btrim(c, F.lit(WHITE_SPACE)))
 
 
 def normalize_text(c: str | Column) -> Column:
@@ -61,13 +65,14 @@ def is_number_text(c: str | Column) -> Column:
     return strip_edge_space(c).rlike(NUMBER_PATTERN)
 
 
-def to_number(c: str | Column) -> Column:
+def to_number(c: str | Column, stripped: bool = False) -> Column:
     """Text to double, or null when the text is not a plain decimal number.
+    ``stripped`` says that the text has no edge white space.
 
     The regex guard matters: ``try_cast`` alone would accept ``12d``, ``12f``,
     ``NaN`` and ``Infinity``.
     """
-    trimmed = strip_edge_space(c)
+    trimmed = _col(c) if stripped else strip_edge_space(c)
     return F.when(trimmed.rlike(NUMBER_PATTERN), trimmed.try_cast("double"))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Container
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,10 @@ def normalize_columns(df: DataFrame, columns: list[str] | None = None) -> DataFr
     return df.select(*[normalize_text(c).alias(c) if c in cols else F.col(c) for c in df.columns])
 
 
-def coerce_numbers(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Text columns to doubles; text that is not a plain number becomes null."""
-    return df.withColumns({c: to_number(c) for c in columns})
+def coerce_numbers(df: DataFrame, columns: list[str], stripped: Container[str] = ()) -> DataFrame:
+    """Text columns to doubles; text that is not a plain number becomes null.
+    Columns in ``stripped`` have no edge white space."""
+    return df.withColumns({c: to_number(c, c in stripped) for c in columns})
 
 
 def coerce_years(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -57,7 +58,8 @@ def clean_records(
     """
     normalised = normalize_columns(df, text_columns)
     as_text = set(string_columns(normalised))
-    typed = coerce_numbers(normalised, [c for c in (price, area) if c in as_text])
+    typed = coerce_numbers(normalised, [c for c in (price, area) if c in as_text],
+                           stripped=as_text if text_columns is None else text_columns)
     flagged = typed.withColumn("_bad", F.coalesce(implausible(price, area, min_area, max_area), F.lit(False)))
     if materialize is not None:
         flagged = materialize(flagged)

@@ -38,11 +38,18 @@ def monthly_average_price(
 ) -> DataFrame:
     """Row count and mean price per year-month, town and flat type; null
     keys form no group."""
-    keyed = df.select(year_month(month).alias("year_month"), "town", "flat_type", price)
-    not_null = F.col("year_month").isNotNull() & F.col("town").isNotNull() & F.col("flat_type").isNotNull()
+    return _month_averages(df, month, price).select(
+        year_month("month_start").alias("year_month"), "town", "flat_type", "rows", "avg_price")
+
+
+def _month_averages(df: DataFrame, month: str, price: str) -> DataFrame:
+    """As ``monthly_average_price``, by the month's first day, which is much
+    cheaper to tell for each row than its text."""
+    keyed = df.select(F.trunc(month, "month").alias("month_start"), "town", "flat_type", price)
+    not_null = F.col("month_start").isNotNull() & F.col("town").isNotNull() & F.col("flat_type").isNotNull()
     return (
         keyed.where(not_null)
-        .groupBy(*AVG_KEYS)
+        .groupBy("month_start", "town", "flat_type")
         .agg(F.count(F.lit(1)).alias("rows"), F.avg(price).alias("avg_price"))
     )
 
@@ -64,13 +71,13 @@ def with_resale_identifier(
     from their measured size. ``materialize`` may store them, so that every
     reader of the result uses the same ones.
     """
-    avg = monthly_average_price(df, month, price).drop("rows")
+    avg = _month_averages(df, month, price).drop("rows")
     if materialize is not None:
         avg = materialize(avg)
     if averages_bounded:
         avg = F.broadcast(avg)
-    keyed = df.withColumn("year_month", year_month(month))
-    joined = keyed.join(avg, on=AVG_KEYS, how="left")
+    keyed = df.withColumn("month_start", F.trunc(month, "month"))
+    joined = keyed.join(avg, on=["month_start", "town", "flat_type"], how="left")
     ident = resale_identifier("block", F.col("avg_price"), F.col(month), F.col("town"))
     return joined.select(*df.columns, ident.alias(out))
 

@@ -59,12 +59,20 @@ def profile_types(df: DataFrame) -> DataFrame:
     return df.sparkSession.range(1).select(_rows_of(structs)).select("x.*")
 
 
+def row_hashes(df: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of a row's values. Hashing passes over nulls, so their
+    places are hashed as well."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in df.columns])
+    return [F.xxhash64(*df.columns, nulls).alias("_h0"), F.xxhash64(nulls, *df.columns).alias("_h1")]
+
+
 def profile_duplicates(df: DataFrame) -> DataFrame:
     """Rows, distinct rows (nulls equal) and rows repeating an earlier row.
 
-    One grouping by every column; identical rows combine map-side.
+    Rows are grouped by 128 bits of hashes, so that their text is neither held
+    in memory nor moved; identical rows combine map-side.
     """
-    grouped = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = df.select(*row_hashes(df)).groupBy("_h0", "_h1").agg(F.count(F.lit(1)).alias("_n"))
     out = grouped.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
@@ -150,11 +158,12 @@ def profile_numeric(df: DataFrame, columns: list[str], exact: bool = True, accur
     return profiles.drop(*QUARTILES).join(found, "column_name", "left").select(*profiles.columns)
 
 
-def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value) for every cell of the given columns, nulls kept."""
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                      for c in columns])
-    return df.select(F.explode(pairs).alias("x")).select("x.*")
+def _distinct_values(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, value) for every distinct value of the given columns, null
+    included. Each column is scanned and reduced by itself."""
+    values = [df.select(F.col(c).cast("string").alias("value")).distinct().select(F.lit(c).alias("column_name"), "value")
+              for c in columns]
+    return reduce(DataFrame.unionByName, values)
 
 
 def profile_categories(df: DataFrame, columns: list[str] | None = None, first: int = FIRST_VALUES) -> DataFrame:
@@ -168,12 +177,13 @@ def profile_categories(df: DataFrame, columns: list[str] | None = None, first: i
     columns = text_columns(df) if columns is None else columns
     if not columns:
         return df.sparkSession.createDataFrame([], "column_name string, distinct_values bigint, first_values array<string>")
-    distinct = _long_values(df, columns).distinct()
+    distinct = _distinct_values(df, columns)
     counts = distinct.groupBy("column_name").agg(F.count("value").cast("bigint").alias("distinct_values"))
     w = Window.partitionBy("column_name").orderBy(F.col("value").asc_nulls_last())
     smallest = (
-        distinct.where(F.col("value").isNotNull())
-        .withColumn("_rn", F.row_number().over(w))
+        # Nulls stand last and are not collected. Leaving them in lets both
+        # readers of the distinct values share them.
+        distinct.withColumn("_rn", F.row_number().over(w))
         .where(F.col("_rn") <= first)
         .groupBy("column_name")
         .agg(F.array_sort(F.collect_list("value")).alias("first_values"))
@@ -205,9 +215,9 @@ def distinct_counts_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
 REPORT_SCHEMA = "column_name string, metric string, value_long bigint, value_text string, value_list array<string>"
 
 
-def _report_rows(df: DataFrame, column: Column, metric: str, long_: Column | None = None,
-                 text: Column | None = None, list_: Column | None = None) -> DataFrame:
-    return df.select(
+def _report_row(column: Column, metric: str, long_: Column | None = None,
+                text: Column | None = None, list_: Column | None = None) -> Column:
+    return F.struct(
         column.alias("column_name"),
         F.lit(metric).alias("metric"),
         (long_ if long_ is not None else F.lit(None)).cast("bigint").alias("value_long"),
@@ -225,13 +235,13 @@ def profile_report(df: DataFrame) -> DataFrame:
     types = profile_types(df)
     nulls = profile_nulls(df)
     cats = profile_categories(df)
+    name = F.col("column_name")
+    # Each profile is computed once, however many metrics it gives.
     parts = [
-        _report_rows(dups, star, "rows", long_=F.col("rows")),
-        _report_rows(dups, star, "columns", long_=F.col("columns")),
-        _report_rows(dups, star, "duplicate_rows", long_=F.col("duplicate_rows")),
-        _report_rows(types, F.col("column_name"), "type", text=F.col("data_type")),
-        _report_rows(nulls, F.col("column_name"), "nulls", long_=F.col("nulls")),
-        _report_rows(cats, F.col("column_name"), "distinct_values", long_=F.col("distinct_values")),
-        _report_rows(cats, F.col("column_name"), "first_values", list_=F.col("first_values")),
+        dups.select(_rows_of([_report_row(star, metric, long_=F.col(metric)) for metric in ("rows", "columns", "duplicate_rows")])),
+        types.select(_rows_of([_report_row(name, "type", text=F.col("data_type"))])),
+        nulls.select(_rows_of([_report_row(name, "nulls", long_=F.col("nulls"))])),
+        cats.select(_rows_of([_report_row(name, "distinct_values", long_=F.col("distinct_values")),
+                              _report_row(name, "first_values", list_=F.col("first_values"))])),
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts).select("x.*")

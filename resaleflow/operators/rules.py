@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -63,10 +64,8 @@ def reasons(rules: list[Rule]) -> Column:
 
 def split_by_rules(df: DataFrame, rules: list[Rule]) -> Split:
     """Rows breaking any rule, with every rule they break, and the rest."""
-    tagged = df.withColumn(FAIL_REASON, reasons(rules))
-    passed = tagged.where(F.col(FAIL_REASON) == "").drop(FAIL_REASON)
-    failed = tagged.where(F.col(FAIL_REASON) != "")
-    return Split(passed, failed)
+    good = reduce(Column.__and__, [r.ok() for r in rules], F.lit(True))
+    return Split(df.where(good), df.where(~good).withColumn(FAIL_REASON, reasons(rules)))
 
 
 def split_on(df: DataFrame, bad: Column, reason: str) -> Split:

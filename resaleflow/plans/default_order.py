@@ -262,10 +262,21 @@ def align_reject(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+# Rejects of the default order that follow business-key dedupe, after which no
+# two rows are equal.
+DISTINCT_REJECTS = ("failed_anomalies", "failed_transform_duplicates")
+
+
 def all_rejects(failures: dict[str, DataFrame]) -> DataFrame:
-    """Distinct union by column name of the stage reject tables."""
-    aligned = [align_reject(df) for df in failures.values()]
-    return reduce(DataFrame.unionByName, aligned).distinct()
+    """Distinct union by column name of the default order's reject tables.
+
+    Each stage has reasons of its own, so equal rows come from one stage. Tables
+    known to hold none are not searched for them, unless the union leaves out a
+    column that may tell their rows apart."""
+    known = [name for name in DISTINCT_REJECTS if name in failures and {*failures[name].columns} <= {*REJECT_COLUMNS}]
+    others = [align_reject(df) for name, df in failures.items() if name not in known]
+    parts = [reduce(DataFrame.unionByName, others).distinct()] if others else []
+    return reduce(DataFrame.unionByName, parts + [align_reject(failures[name]) for name in known])
 
 
 def normalized_combined(combined: DataFrame) -> DataFrame:

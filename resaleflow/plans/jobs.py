@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from resaleflow.operators.derive import hash_identifier
 from resaleflow.operators.profile import profile_report
 from resaleflow.plans import preset as P
 from resaleflow.plans import tables
 from resaleflow.plans.default_order import (
-    HASHED, IDENTIFIER, DefaultRun, StagedRun, all_rejects,
+    HASHED, IDENTIFIER, DefaultRun, IdentifierStages, StagedRun, all_rejects,
 )
 from resaleflow.sources import extracts as X
 from resaleflow.sources import stage_io as io
@@ -65,6 +66,12 @@ def price_order() -> list:
     return [F.col(P.PRICE).desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in ("month", "town", "block", "street_name"))]
 
 
+def ordered_hashes(run: IdentifierStages) -> DataFrame:
+    """The hashed table in its written order. Rows are hashed once they are
+    sorted, because the digests are longer than all other columns together."""
+    return hash_identifier(run.transformed.orderBy(*output_order()), IDENTIFIER, HASHED)
+
+
 class WorkTables:
     """Parquet work tables in a new folder below ``root``, removed together at
     the end."""
@@ -140,21 +147,27 @@ def run_full(spark: SparkSession, table_dir: str, out_root: str, fmt: str = "par
     Earlier sets stay until their owner removes them."""
     out = RunOutputs(io.new_version_path(out_root, "run"), fmt)
     work = WorkTables(spark, out_root)
+
+    def written(name: str, df: DataFrame) -> DataFrame:
+        """Writes an output that later steps read, from there if it is parquet."""
+        if fmt == "parquet":
+            io.write_table(df, out.path(name), fmt)
+            return spark.read.parquet(out.path(name))
+        df = work.keep(name, df)
+        io.write_table(df, out.path(name), fmt)
+        return df
+
     try:
-        combined = work.keep("combined", tables.combined(spark, table_dir, strict))
-        io.write_table(combined, out.path("combined"), fmt)
+        combined = written("combined", tables.combined(spark, table_dir, strict))
         io.write_table(profile_report(combined), out.path("profile"), "parquet")
 
         run = DefaultRun(combined, keep=work.keep)
-        # Each reject table is computed once; its output, the distinct union
-        # and the stage counts all read the stored copy.
-        failures = {name: work.keep(name, df) for name, df in run.stage_failures().items()}
+        # Each reject table is computed once; the distinct union and the stage
+        # counts read it back.
+        failures = {name: written(name, df) for name, df in run.stage_failures().items()}
         io.write_table(run.cleaned.orderBy(*price_order()), out.path("cleaned"), fmt)
-        transformed = run.transformed
-        io.write_table(transformed.orderBy(*output_order()), out.path("transformed"), fmt)
-        io.write_table(run.hashed.orderBy(*output_order()), out.path("hashed"), fmt)
-        for name, df in failures.items():
-            io.write_table(df, out.path(name), fmt)
+        io.write_table(run.transformed.orderBy(*output_order()), out.path("transformed"), fmt)
+        io.write_table(ordered_hashes(run), out.path("hashed"), fmt)
         io.write_table(all_rejects(failures), out.path("failed_records"), fmt)
         io.write_table(stage_summary(combined, failures), out.path("run_summary"), "parquet")
         record = spark.createDataFrame([(out.root.rsplit("/", 1)[-1], fmt)], "folder string, format string")
@@ -337,7 +350,7 @@ def run_transform_staged(spark: SparkSession, root: str, fmt: str = "parquet") -
         run = StagedRun(cleaned, cleaned=cleaned, keep=work.keep)
         paths = {
             "transformed": io.write_version(run.transformed.orderBy(*output_order()), root, "transformed", fmt),
-            "hashed": io.write_version(run.hashed.orderBy(*output_order()), root, "hashed", fmt),
+            "hashed": io.write_version(ordered_hashes(run), root, "hashed", fmt),
             "failed_transform_duplicates": io.write_version(run.failed_transform_duplicates, root,
                                                             "failed_transform_duplicates", fmt),
         }

@@ -180,7 +180,7 @@ def resale_transformed(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def resale_hashed(spark: SparkSession, table_dir: str) -> DataFrame:
-    return _written(spark, "hashed", _run(spark, table_dir).hashed.orderBy(*jobs.output_order()))
+    return _written(spark, "hashed", jobs.ordered_hashes(_run(spark, table_dir)))
 
 
 def identifier_collisions(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -319,7 +319,8 @@ def profile_numeric_approx(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def profile_categories(spark: SparkSession, table_dir: str) -> DataFrame:
-    return profile.profile_categories(tables.combined(spark, table_dir))
+    # Each column is scanned by itself.
+    return profile.profile_categories(stored(spark)("combined", tables.combined(spark, table_dir)))
 
 
 def profile_report(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from conftest import bag, scale_dir
 from resaleflow.plans import jobs
 from resaleflow.plans import queries as Q
+from resaleflow.plans.default_order import all_rejects
 from resaleflow.sources import stage_io as io
 from test_small_tables import sale
 
@@ -98,6 +99,28 @@ def test_a_stopped_run_leaves_the_last_complete_set(spark, table_dir, tmp_path,
     assert [r["block"] for r in jobs.read_output(spark, jobs.latest_run(spark, root), "cleaned").collect()] == ["12"]
 
 
+@pytest.fixture
+def work_tables(monkeypatch):
+    """Names of the work tables that jobs store."""
+    names = []
+    keep = jobs.WorkTables.keep
+    monkeypatch.setattr(jobs.WorkTables, "keep", lambda self, name, df: names.append(name) or keep(self, name, df))
+    return names
+
+
+def test_full_run_writes_its_outputs_once(spark, table_dir, tmp_path, work_tables):
+    jobs.run_full(spark, table_dir({"one": [sale(), sale(), sale(town="NOWHERE")]}), str(tmp_path / "run"))
+    assert "normalised" in work_tables and "combined" not in work_tables
+    assert not [name for name in work_tables if name.startswith("failed_")]
+
+
+def test_rejects_that_differ_in_an_extra_column_are_united(spark):
+    row = "date'2013-05-01' month, 'BEDOK' town, 1.0D resale_price, 'r' fail_reason"
+    rejects = spark.sql(f"select {row}, 'a' agent union all select {row}, 'b' agent")
+    assert all_rejects({"failed_anomalies": rejects}).count() == 1
+    assert "agent" not in all_rejects({"failed_anomalies": rejects}).columns
+
+
 def test_staged_jobs_write_known_rows(spark, table_dir, tmp_path):
     root = str(tmp_path / "staged")
     rows = [sale(), sale(price="410000"), sale(town="NOWHERE"), sale(block="13", price="unknown"), sale(block="14A", month="2013-11", price="500000")]

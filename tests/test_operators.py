@@ -82,6 +82,14 @@ def test_profile_duplicates_treats_nulls_equal(spark):
     assert (r["rows"], r["distinct_rows"], r["duplicate_rows"]) == (4, 3, 1)
 
 
+def test_profile_duplicates_moves_no_text(spark):
+    df = spark.createDataFrame([("a", None), (None, "a"), ("a", "a"), ("a", None)], "x string, y string")
+    found = profile_duplicates(df)
+    assert tuple(found.first()) == (4, 3, 1)
+    exchanges = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("x#" in line or "y#" in line for line in exchanges)
+
+
 def test_profile_categories_first_values(spark):
     values = [f"v{i:03d}" for i in range(50)] + ["b", " b", None]
     df = spark.createDataFrame([(v, None) for v in values], "x string, y string")
