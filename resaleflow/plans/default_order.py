@@ -226,15 +226,18 @@ class StagedRun(IdentifierStages):
             return self._cleaned
         return self.cleaning.passed.select(*self.anomalies.passed.columns)
 
-    def stage_failures(self) -> dict[str, DataFrame]:
+    def cleaning_failures(self) -> dict[str, DataFrame]:
+        """The reject tables of the stages up to the cleaned table."""
         return {
             "failed_validation": self.validation.failed,
             "failed_duplicates": self.duplicates.failed,
             "failed_anomalies": self.anomalies.failed,
             "failed_cleaning": self.cleaning.failed,
-            "failed_transform_duplicates": self.failed_transform_duplicates,
         }
 
+    def stage_failures(self) -> dict[str, DataFrame]:
+        return self.cleaning_failures() | {"failed_transform_duplicates": self.failed_transform_duplicates}
+
 
 # Reject columns of the distinct union, in order.
 REJECT_COLUMNS = P.CLEANED_COLUMNS + [IDENTIFIER, FAIL_REASON]

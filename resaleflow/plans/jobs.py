@@ -332,9 +332,8 @@ def run_clean_staged(spark: SparkSession, root: str, fmt: str = "parquet") -> di
         paths = {"profile": io.write_version(profile_report(combined), root, "profile", "parquet")}
         run = StagedRun(combined, keep=work.keep)
         paths["cleaned"] = io.write_version(run.cleaned.orderBy(*price_order()), root, "cleaned", fmt)
-        failures = run.stage_failures()
-        for name in ("failed_validation", "failed_duplicates", "failed_anomalies", "failed_cleaning"):
-            paths[name] = io.write_version(failures[name], root, name, fmt)
+        for name, df in run.cleaning_failures().items():
+            paths[name] = io.write_version(df, root, name, fmt)
         _write_record(spark, root, "clean", paths)
     finally:
         work.remove()

@@ -114,6 +114,14 @@ def test_full_run_writes_its_outputs_once(spark, table_dir, tmp_path, work_table
     assert not [name for name in work_tables if name.startswith("failed_")]
 
 
+def test_staged_cleaning_leaves_identifiers_to_the_next_stage(spark, table_dir, tmp_path, work_tables):
+    root = str(tmp_path / "staged")
+    jobs.run_ingest(spark, table_dir({"one": [sale(), sale(price="410000")]}), root)
+    jobs.run_clean_staged(spark, root)
+    assert "deduplicated" in work_tables
+    assert not [name for name in work_tables if name.startswith(("transformed", "average_prices"))]
+
+
 def test_rejects_that_differ_in_an_extra_column_are_united(spark):
     row = "date'2013-05-01' month, 'BEDOK' town, 1.0D resale_price, 'r' fail_reason"
     rejects = spark.sql(f"select {row}, 'a' agent union all select {row}, 'b' agent")
